@@ -317,3 +317,121 @@ SELECT location_name, measure, value, """
     + _BAND.format(v="value")
     + """ AS band FROM long WHERE value > 50"""
 )
+
+_TYPED_COLUMNS = """time_nano, location_latitude, location_longitude, location_name, name,
+  pms7003Measurement_pm10Atmo, pms7003Measurement_pm25Atmo, pms7003Measurement_pm100Atmo,
+  bmp280Measurement_temperature, bmp280Measurement_pressure, dht11Measurement_humidity"""
+SENSOR_SCHEMA_CONFORM_SQL = "WITH " + TYPED_SENSOR_SQL + f" SELECT {_TYPED_COLUMNS} FROM typed"
+_READ_TS = "make_timestamp((time_nano - ((time_nano % 1000) + 1000) % 1000) // 1000)"
+SENSOR_INCOMPLETE_DROP_SQL = (
+    "WITH "
+    + TYPED_SENSOR_SQL
+    + f""" SELECT CAST({_READ_TS} AS DATE) AS date,
+    count(*) FILTER (WHERE time_nano IS NOT NULL AND location_latitude IS NOT NULL
+      AND location_longitude IS NOT NULL AND location_name IS NOT NULL AND name IS NOT NULL) AS kept_rows,
+    count(*) FILTER (WHERE NOT (time_nano IS NOT NULL AND location_latitude IS NOT NULL
+      AND location_longitude IS NOT NULL AND location_name IS NOT NULL AND name IS NOT NULL)) AS dropped_rows
+    FROM typed GROUP BY 1"""
+)
+SENSOR_READING_TIME_SQL = (
+    "WITH "
+    + TYPED_SENSOR_SQL
+    + f""" SELECT time_nano, {_READ_TS} AS reading_time, date_trunc('hour', {_READ_TS}) AS hour_timestamp,
+    CAST({_READ_TS} AS DATE) AS date, CAST(hour({_READ_TS}) AS INTEGER) AS hour_of_day
+    FROM typed WHERE time_nano IS NOT NULL"""
+)
+SENSOR_REJECTED_ROWS_SQL = (
+    "WITH "
+    + TYPED_SENSOR_SQL.replace("SELECT file_id,", "SELECT file_id, time_nano AS raw_time_nano, name AS raw_name,")
+    + """ SELECT t.file_id, f.object_key, raw_time_nano, raw_name,
+    CASE WHEN t.time_nano IS NULL THEN 'time_nano' WHEN location_latitude IS NULL THEN 'location_latitude'
+      WHEN location_longitude IS NULL THEN 'location_longitude' WHEN location_name IS NULL THEN 'location_name'
+      WHEN t.name IS NULL THEN 'name' END AS reason
+    FROM typed t LEFT JOIN sensor_files f ON t.file_id = f.file_id
+    WHERE t.time_nano IS NULL OR location_latitude IS NULL OR location_longitude IS NULL
+      OR location_name IS NULL OR t.name IS NULL"""
+)
+GAS_SNAPSHOT_NORMALIZE_SQL = (
+    "WITH "
+    + GAS_SQL
+    + """ SELECT latitude, longitude, carbon_monoxide, nitrogen_dioxide, sulphur_dioxide, ozone, timestamp,
+    CAST(timestamp AS DATE) AS date FROM gas_norm"""
+)
+GAS_SNAPSHOT_DISTINCT_SQL = (
+    "WITH "
+    + GAS_SQL
+    + """ SELECT latitude, longitude, carbon_monoxide, nitrogen_dioxide, sulphur_dioxide, ozone, timestamp,
+    CAST(timestamp AS DATE) AS date, count(*) AS copies FROM gas_norm GROUP BY ALL"""
+)
+GAS_SILVER_SQL = "WITH " + GAS_SQL + " SELECT * FROM gas_silver"
+SILVER_SENSOR_ROWS_SQL = (
+    "WITH "
+    + SILVER_SENSOR_SQL
+    + """ SELECT time_nano, location_latitude, location_longitude, location_name, name,
+    pms7003Measurement_pm10Atmo, pms7003Measurement_pm25Atmo, pms7003Measurement_pm100Atmo, reading_time, date
+    FROM silver"""
+)
+SENSOR_LATE_FILES_SQL = (
+    "WITH "
+    + SILVER_SENSOR_SQL
+    + """, per_file AS (SELECT file_id, max(reading_time) AS last_reading, count(DISTINCT date) AS dates
+      FROM silver GROUP BY 1)
+    SELECT f.file_id, f.object_key, f.arrived_at, p.last_reading,
+      (epoch_us(f.arrived_at) - epoch_us(p.last_reading)) / 3600000000.0 AS lag_hours, p.dates
+    FROM sensor_files f JOIN per_file p USING (file_id)
+    WHERE epoch_us(f.arrived_at) - epoch_us(p.last_reading) > 24 * 3600000000"""
+)
+GAS_HOUR_CONFLICTS_SQL = (
+    "WITH "
+    + GAS_SQL
+    + """ SELECT date_trunc('hour', timestamp) AS hour_timestamp, count(*) AS readings,
+    count(DISTINCT (carbon_monoxide, nitrogen_dioxide, sulphur_dioxide, ozone)) AS variants,
+    min(carbon_monoxide) AS co_min, max(carbon_monoxide) AS co_max
+    FROM gas_silver WHERE timestamp IS NOT NULL GROUP BY 1
+    HAVING count(DISTINCT (carbon_monoxide, nitrogen_dioxide, sulphur_dioxide, ozone)) > 1"""
+)
+SENSOR_DUPLICATE_READINGS_SQL = (
+    "WITH "
+    + SILVER_SENSOR_SQL
+    + """, rows_ AS (SELECT time_nano, location_latitude, location_longitude, location_name, name,
+      pms7003Measurement_pm10Atmo, pms7003Measurement_pm25Atmo, pms7003Measurement_pm100Atmo, reading_time, date,
+      count(*) AS n FROM silver GROUP BY ALL)
+    SELECT name, date, sum(n) AS rows, sum(n) - count(*) AS duplicate_rows FROM rows_ GROUP BY 1, 2
+    HAVING sum(n) - count(*) > 0"""
+)
+DEVICE_READING_COVERAGE_SQL = (
+    "WITH "
+    + SILVER_SENSOR_SQL
+    + """ SELECT name, date, count(*) AS readings, count(DISTINCT date_trunc('hour', reading_time)) AS hours,
+    count(*) FILTER (WHERE pms7003Measurement_pm25Atmo IS NULL) AS pm25_missing,
+    count(DISTINCT location_name) AS locations FROM silver GROUP BY 1, 2"""
+)
+REFRESH_DATES_FROM_ARRIVALS_SQL = (
+    "WITH "
+    + SILVER_SENSOR_SQL
+    + ","
+    + GAS_SQL
+    + """, s AS (SELECT s.date, count(*) AS n FROM silver s JOIN sensor_files f USING (file_id)
+      WHERE f.arrived_at > TIMESTAMPTZ '2025-03-25 00:00:00+00' AND s.date IS NOT NULL GROUP BY 1),
+    g AS (SELECT CAST(try_strptime(time, '%Y-%m-%dT%H:%M') AS DATE) AS date, count(*) AS n
+      FROM gas_snapshots
+      WHERE CAST(ingested_at AS TIMESTAMPTZ) > TIMESTAMPTZ '2025-03-25 00:00:00+00'
+        AND regexp_full_match(time, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}')
+        AND try_strptime(time, '%Y-%m-%dT%H:%M') IS NOT NULL
+      GROUP BY 1)
+    SELECT coalesce(s.date, g.date) AS date, coalesce(s.n, 0) AS sensor_rows, coalesce(g.n, 0) AS gas_rows
+    FROM s FULL JOIN g ON s.date = g.date"""
+)
+SENSOR_HEADER_PROFILE_SQL = """
+WITH per_file AS (
+  SELECT f.file_id, f.header, (SELECT count(*) FROM sensor_readings r WHERE r.file_id = f.file_id) AS n
+  FROM sensor_files f
+),
+h AS (SELECT header, count(*) AS files, sum(n) AS lines FROM per_file GROUP BY header),
+bronze AS (SELECT ['time_nano', 'location_latitude', 'location_longitude', 'location_name', 'name',
+  'pms7003Measurement_pm10Atmo', 'pms7003Measurement_pm25Atmo', 'pms7003Measurement_pm100Atmo',
+  'bmp280Measurement_temperature', 'bmp280Measurement_pressure', 'dht11Measurement_humidity'] AS b)
+SELECT header, files, lines,
+  list_filter(b, lambda x: NOT list_contains(coalesce(string_split(header, ','), []), x)) AS missing,
+  list_filter(coalesce(string_split(header, ','), []), lambda x: NOT list_contains(b, x)) AS extra
+FROM h, bronze"""
