@@ -435,3 +435,84 @@ SELECT header, files, lines,
   list_filter(b, lambda x: NOT list_contains(coalesce(string_split(header, ','), []), x)) AS missing,
   list_filter(coalesce(string_split(header, ','), []), lambda x: NOT list_contains(b, x)) AS extra
 FROM h, bronze"""
+
+OBJECT_KEY_REBASE_SQL = """
+SELECT object_key, 'bronze/sensor/' || CASE WHEN starts_with(object_key, 'uploads/sensors/')
+  THEN substr(object_key, 17) ELSE object_key END AS dest_key
+FROM source_objects"""
+_DAYS = """days AS (SELECT CAST(d AS DATE) AS day, strftime(d, '%d-%m-%Y') AS folder
+  FROM range(TIMESTAMP '2025-03-01', TIMESTAMP '2025-03-31', INTERVAL 1 DAY) t(d))"""
+DAY_OBJECT_SELECT_SQL = (
+    "WITH "
+    + _DAYS
+    + """ SELECT day, object_key FROM source_objects JOIN days
+    ON starts_with(object_key, 'uploads/sensors/' || folder || '/') WHERE NOT ends_with(object_key, '/')"""
+)
+MISSING_OBJECTS_SQL = (
+    "WITH r AS ("
+    + OBJECT_KEY_REBASE_SQL
+    + """) SELECT r.object_key, r.dest_key, s.size_bytes FROM r JOIN source_objects s USING (object_key)
+    WHERE NOT ends_with(r.object_key, '/') AND r.dest_key NOT IN (SELECT object_key FROM landed_objects)"""
+)
+SENSOR_OBJECT_SYNC_SQL = (
+    "WITH "
+    + _DAYS
+    + """, c AS (SELECT day, object_key, 'bronze/sensor/' || substr(object_key, 17) AS dest_key, size_bytes
+      FROM source_objects JOIN days ON starts_with(object_key, 'uploads/sensors/' || folder || '/')
+      WHERE NOT ends_with(object_key, '/'))
+    SELECT day, object_key, dest_key,
+      CASE WHEN dest_key IN (SELECT object_key FROM landed_objects) THEN 'exists' ELSE 'copied' END AS status,
+      size_bytes FROM c"""
+)
+_WS = r"[[:space:]\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+
+def _strip(col: str) -> str:
+    return f"regexp_replace(coalesce({col}, ''), '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+SQL_REQUEST_PREPARE_SQL = f"""
+WITH s AS (SELECT request_id, {_strip('database')} AS db, {_strip('table_name')} AS tb, {_strip('query')} AS q
+  FROM sql_requests),
+e AS (SELECT *, CASE WHEN db = '' THEN 'database is required' WHEN tb = '' THEN 'table is required'
+  WHEN q = '' THEN 'query is required' END AS error FROM s)
+SELECT request_id, error IS NULL AS valid, error, db AS database, tb AS table_name,
+  CASE WHEN error IS NULL THEN replace(q, '{{table}}', tb) END AS prepared_query
+FROM e"""
+_FLAT = """flat AS (
+  SELECT response_id, requested_at AS ingested_at,
+    CAST(json_extract(body, '$.latitude') AS DOUBLE) AS latitude,
+    CAST(json_extract(body, '$.longitude') AS DOUBLE) AS longitude,
+    json_extract_string(body, '$.current.time') AS time,
+    CAST(json_extract(body, '$.current.carbon_monoxide') AS DOUBLE) AS carbon_monoxide,
+    CAST(json_extract(body, '$.current.nitrogen_dioxide') AS DOUBLE) AS nitrogen_dioxide,
+    CAST(json_extract(body, '$.current.sulphur_dioxide') AS DOUBLE) AS sulphur_dioxide,
+    CAST(json_extract(body, '$.current.ozone') AS DOUBLE) AS ozone
+  FROM gas_responses
+  WHERE status_code = 200 AND body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
+)"""
+GAS_RESPONSE_FLATTEN_SQL = "WITH " + _FLAT + " SELECT * FROM flat"
+GAS_RESPONSE_LANDING_SQL = (
+    "WITH "
+    + _FLAT
+    + """ SELECT response_id,
+    'bronze/open_meteo/' || strftime(ingested_at, '%d-%m-%Y') || '/weather_' || strftime(ingested_at, '%H-%M')
+      || '.json' AS object_key,
+    CAST(ingested_at AS DATE) AS ingest_day, ingested_at, latitude, longitude, time, carbon_monoxide,
+    nitrogen_dioxide, sulphur_dioxide, ozone FROM flat"""
+)
+GAS_RESPONSE_OUTCOMES_SQL = (
+    "WITH "
+    + _FLAT
+    + """ SELECT CAST(g.requested_at AS DATE) AS date, g.status_code,
+    CASE WHEN f.response_id IS NULL THEN 'rejected' WHEN f.time IS NULL THEN 'no_current' ELSE 'stored' END
+      AS outcome, count(*) AS responses
+    FROM gas_responses g LEFT JOIN flat f USING (response_id) GROUP BY ALL"""
+)
+GOLD_AQI_REFRESH_SQL = (
+    "WITH d AS ("
+    + REFRESH_DATES_FROM_ARRIVALS_SQL
+    + "), "
+    + GOLD_SQL.lstrip()
+    + " SELECT * FROM gold WHERE date IN (SELECT date FROM d)"
+)
