@@ -516,3 +516,9 @@ GOLD_AQI_REFRESH_SQL = (
     + GOLD_SQL.lstrip()
     + " SELECT * FROM gold WHERE date IN (SELECT date FROM d)"
 )
+GOLD_AQI_STREAM_SQL = (
+    "WITH "
+    + GOLD_SQL
+    + """ SELECT location_name, name, hour_timestamp, avg_pm2_5, avg_pm10_0, final_aqi, aqi_health_category,
+    dominant_pollutant, date FROM gold"""
+)

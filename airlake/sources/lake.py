@@ -39,24 +39,22 @@ def read_layer(spark: SparkSession, path: str, schema: StructType, batched: bool
     A layer that has not been written yet reads as an empty DataFrame.
     """
     full = with_batch(schema) if batched else schema
+    return read_or_empty(spark, path, full).select(*schema.fieldNames())
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Parquet at ``path`` with ``schema``; an empty DataFrame if nothing was written yet."""
     try:
-        df = spark.read.schema(full).parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as e:
         if "PATH_NOT_FOUND" not in str(e) and "Path does not exist" not in str(e):
             raise
-        df = spark.createDataFrame([], full)
-    return df.select(*schema.fieldNames())
+        return spark.createDataFrame([], schema)
 
 
 def read_batched(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A batched layer with its ``ingest_batch`` column, empty if not written yet."""
-    full = with_batch(schema)
-    try:
-        return spark.read.schema(full).parquet(path)
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" not in str(e) and "Path does not exist" not in str(e):
-            raise
-        return spark.createDataFrame([], full)
+    return read_or_empty(spark, path, with_batch(schema))
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:

@@ -20,6 +20,14 @@ from pyspark.sql import functions as F
 
 MAX_PREFIX_LENGTH = 900
 DAY_FOLDER_FORMAT = "%d-%m-%Y"
+# Default prefixes of the upload bucket and of the lake's bronze sensor folder.
+SRC_PREFIX = "uploads/sensors/"
+DST_PREFIX = "bronze/sensor/"
+
+
+def default_days() -> list[dt.date]:
+    """Every date from 2025-03-01 to 2025-03-30, the default sync window."""
+    return [dt.date(2025, 3, 1) + dt.timedelta(days=i) for i in range(30)]
 
 
 def normalize_prefix(prefix: str | None) -> str:
