@@ -6,8 +6,13 @@ empty text and (for whole numbers) exponent notation become null. Spark's own
 ``cast`` would accept ``NaN``/``Infinity`` and exponents, so the shape is checked
 with a regular expression first, which stays inside whole-stage codegen.
 
-Means are taken over decimals and rounded half away from zero with integer
-arithmetic, so a mean never depends on summation order or partitioning.
+Means are exact: each value is scaled to an integer count of millionths, the
+integers are summed as 64-bit longs (cheap in the aggregation buffer, exact,
+and mergeable across partial aggregates), and the mean is rounded half away
+from zero with integer arithmetic once per group. A mean therefore never
+depends on summation order or partitioning. A sum beyond 9.2e12 value units
+(for example 1.4e8 readings of 65535 in one group) overflows the long, which
+raises an error under ANSI mode rather than giving a wrong mean.
 """
 
 from __future__ import annotations
@@ -18,9 +23,8 @@ from pyspark.sql import functions as F
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 WHOLE_TEXT = r"^[+-]?[0-9]+$"
 
-# Scale used for exact sums; raw values carry fewer decimals than this.
+# Decimal places kept by exact sums; raw values carry fewer decimals than this.
 SUM_SCALE = 6
-SUM_TYPE = "decimal(24,6)"
 
 
 def _col(c: Column | str) -> Column:
@@ -48,25 +52,30 @@ def empty_as_null(c: Column | str) -> Column:
     return F.when(c != F.lit(""), c)
 
 
+def scaled(c: Column | str) -> Column:
+    """A double as a whole number of millionths, rounded half away from zero."""
+    c = _col(c)
+    return (F.signum(c) * F.floor(F.abs(c) * F.lit(float(10**SUM_SCALE)) + F.lit(0.5))).cast("long")
+
+
 def exact_sum(c: Column | str) -> Column:
-    """Aggregate: exact decimal sum of the non-null values of a double column."""
-    return F.sum(_col(c).cast(SUM_TYPE))
+    """Aggregate: exact sum, in millionths, of the non-null values of a double column."""
+    return F.sum(scaled(c))
 
 
 def rounded_mean(total: Column | str, count: Column | str, places: int = 2) -> Column:
     """Mean ``total / count`` rounded half away from zero to ``places``, as a double.
 
-    ``total`` is an exact decimal sum (see :func:`exact_sum`) and ``count`` the
-    number of values summed. The quotient is formed with integer arithmetic
-    (``num - pmod(num, den)`` is an exact multiple of ``den``), so no
-    intermediate decimal rounding can move a value across a half. A zero count
-    gives null.
+    ``total`` is an exact sum in millionths (see :func:`exact_sum`) and
+    ``count`` the number of values summed. The quotient is formed in decimals
+    as ``(num - pmod(num, den)) / den``, an exact multiple, so no intermediate
+    rounding can move a value across a half. A zero count gives null.
     """
     total, count = _col(total), _col(count)
     unit = 10 ** (SUM_SCALE - places)
-    k = (total * F.lit(10**SUM_SCALE)).cast("decimal(38,0)")
-    num = F.abs(k) * F.lit(2) + count * F.lit(unit)
-    den = count * F.lit(2 * unit)
+    k = total.cast("decimal(38,0)")
+    num = F.abs(k) * F.lit(2) + count.cast("decimal(38,0)") * F.lit(unit)
+    den = count.cast("decimal(38,0)") * F.lit(2 * unit)
     quotient = ((num - F.pmod(num, den)) / den).cast("double")
     signed = F.when(k < 0, -quotient).otherwise(quotient)
     return F.when(count > 0, signed / F.lit(float(10**places)))

@@ -2,7 +2,7 @@
 
 Everything per site is a hash aggregate with partial aggregation: the top
 group of a site is a ``max`` over a struct and the per-site averages are exact
-decimal sums, so a site holding a large share of the rows never lands whole in
+integer sums, so a site holding a large share of the rows never lands whole in
 one task, and the result never depends on row order.
 """
 
@@ -68,18 +68,11 @@ def pollutant_occurrences(window: DataFrame) -> DataFrame:
     return window.groupBy(*OCCURRENCE_KEY).agg(F.count(F.lit(1)).alias("occurrence_count"))
 
 
-def _average_parts(weight=None):
-    """Exact sums and counts of the seven averaged columns (optionally weighted)."""
+def _average_parts():
+    """Exact sums and counts of the seven averaged columns."""
     parts = []
     for col, name in AVERAGED:
-        c = F.col(col)
-        if weight is None:
-            parts += [exact_sum(c).alias(f"{name}__sum"), F.count(c).alias(f"{name}__n")]
-        else:
-            parts += [
-                F.sum(c.cast("decimal(24,6)") * F.col(weight)).alias(f"{name}__sum"),
-                F.sum(F.when(c.isNotNull(), F.col(weight))).alias(f"{name}__n"),
-            ]
+        parts += [exact_sum(col).alias(f"{name}__sum"), F.count(col).alias(f"{name}__n")]
     return parts
 
 

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airlake.operators.gold import build_gold, hourly_means, one_reading_per_hour
 from airlake.operators.silver import gas_to_silver, normalize_gas, sensor_to_silver
-from airlake.session import read_table, use_utc
+from airlake.session import read_table, spread, use_utc
 
 
 def sensor_readings(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(use_utc(spark), root, "sensor_readings")
+    """Raw sensor lines, the largest table; see :func:`airlake.session.spread`."""
+    return spread(read_table(use_utc(spark), root, "sensor_readings"))
 
 
 def sensor_files(spark: SparkSession, root: str) -> DataFrame:

@@ -43,3 +43,17 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one raw input table ``<root>/<name>.parquet`` (a file or a folder)."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A Parquet file with a single row group cannot be split, so all the parsing
+    fused into its scan would run in one task. Large inputs come as many files
+    and row groups and are returned unchanged; only a narrow scan pays one
+    round-robin shuffle, which is cheap at that size.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
