@@ -158,9 +158,17 @@ def render_report(summary: DataFrame, warnings: DataFrame, threshold: float = 50
     return joined.select("location_name", text.alias("text"))
 
 
-def combine_reports(reports: DataFrame) -> DataFrame:
-    """All site reports as one document (sites in code-point order), one row."""
+NO_SITES_TEXT = "No site reported readings in this period."
+
+
+def combine_reports(reports: DataFrame, empty_text: str = NO_SITES_TEXT) -> DataFrame:
+    """All site reports as one document (sites in code-point order), one row.
+
+    With no site in the period the document says so instead of being empty.
+    """
     entries = reports.select(F.struct("location_name", "text").alias("e"))
     return entries.agg(F.array_sort(F.collect_list("e")).alias("es")).select(
-        F.array_join(F.transform("es", lambda e: e["text"]), "\n\n\n").alias("text")
+        F.when(F.size("es") > 0, F.array_join(F.transform("es", lambda e: e["text"]), "\n\n\n"))
+        .otherwise(F.lit(empty_text))
+        .alias("text")
     )

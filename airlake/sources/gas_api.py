@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from airlake.functions.times import landing_key, utc_date
-from airlake.schemas import GAS_FIELDS
+from airlake.schemas import BRONZE_GAS, GAS_FIELDS
 
 LANDING_PREFIX = "bronze/open_meteo/"
 # Timestamps in landed JSON keep their microseconds and offset.
@@ -114,6 +114,21 @@ def read_landed(spark, path: str) -> DataFrame:
     return spark.read.schema(LANDED_SCHEMA).option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(path)
 
 
+def read_gas_json(spark, path: str, multi_line: bool = True) -> DataFrame:
+    """Read stored gas snapshots below ``path`` with the bronze gas schema.
+
+    Files written by the fetcher hold one indented object each
+    (``multi_line=True``); landed JSON Lines folders take ``multi_line=False``.
+    Without the fixed schema an indented file would read as a corrupt record.
+    """
+    return (
+        spark.read.schema(BRONZE_GAS)
+        .option("multiLine", str(multi_line).lower())
+        .option("recursiveFileLookup", "true")
+        .json(path)
+    )
+
+
 def response_outcomes(responses: DataFrame) -> DataFrame:
     """Answers per UTC request date, status and outcome (stored, no_current, rejected)."""
     p = _parsed(responses)

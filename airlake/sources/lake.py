@@ -71,8 +71,23 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+def project_layer(df: DataFrame, schema: StructType) -> DataFrame:
+    """Exactly the layer's columns, in its order and types."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def append_partitioned(df: DataFrame, path: str) -> None:
     """Append Parquet partitioned by ``date``."""
+    df.write.mode("append").partitionBy("date").parquet(path)
+
+
+def append_compacted(df: DataFrame, path: str) -> None:
+    """Append Parquet partitioned by ``date`` with few files per date.
+
+    Rows are first rebalanced on ``date``: adaptive execution gathers each
+    date into as few tasks as its size allows and splits a date that is too
+    large for one task, so a hot date never lands in a single writer.
+    """
     df.hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(path)
 
 

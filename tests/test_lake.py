@@ -123,3 +123,19 @@ def test_gold_stream_rescores_hour_on_late_gas(spark):
     after = gold_stream.read_gold(spark, lk).collect()
     assert len(after) == 1
     assert (after[0].final_aqi, after[0].dominant_pollutant, after[0].ozone_index) == (42.0, "PM2.5", 28.0)
+
+
+def test_file_sink_ingest_is_exactly_once(spark):
+    # Made-up sensor files ingested through the streaming file sink twice.
+    from airlake.streaming.ingest import ingest_sensor_csv
+
+    work = tempfile.mkdtemp(prefix="sink-")
+    landing = f"{work}/landing"
+    _land_csv(landing, "a/10.csv", HEADER, [[_nanos(10, 5), "1", "2", "S", "d", "10"], [_nanos(10, 5), "1", "2", "S", "d", "10"]], 1_000)
+    _land_csv(landing, "a/11.csv", HEADER, [[_nanos(11, 5), "", "2", "S", "d", "7"]], 2_000)
+    assert ingest_sensor_csv(spark, landing, f"{work}/silver", f"{work}/ckpt") == 2
+    assert ingest_sensor_csv(spark, landing, f"{work}/silver", f"{work}/ckpt") == 0
+    _land_csv(landing, "b/12.csv", HEADER, [[_nanos(12, 5), "1", "2", "S", "d", "3"]], 3_000)
+    assert ingest_sensor_csv(spark, landing, f"{work}/silver", f"{work}/ckpt") == 1
+    silver = spark.read.parquet(f"{work}/silver")
+    assert silver.count() == 3 and silver.where("pms7003Measurement_pm25Atmo = 10").count() == 2

@@ -158,3 +158,28 @@ def test_report_write_refuses_empty_text(spark):
     assert "Ærø" in raw
     with pytest.raises(Exception):
         lake.write_report(spark.createDataFrame([("",)], "text string"), out)
+
+
+def test_run_query_single_request(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS sqltool_one")
+    spark.sql("CREATE OR REPLACE VIEW sqltool_one.aqi AS SELECT 1.5 AS v, 'x' AS s")
+    df = sql_tool.run_query(spark, " sqltool_one ", "aqi", "SELECT v, s FROM {table};", as_strings=True)
+    assert [tuple(r) for r in df.collect()] == [("1.5", "x")] and dict(df.dtypes)["v"] == "string"
+    with pytest.raises(ValueError):
+        sql_tool.run_query(spark, "sqltool_one", "  ", "SELECT 1")
+    with pytest.raises(Exception):
+        sql_tool.run_query(spark, "sqltool_one", "aqi", "DROP VIEW {table}")
+    assert spark.sql("SELECT count(*) FROM sqltool_one.aqi").first()[0] == 1
+
+
+def test_read_gas_json_indented_files(spark):
+    # Made-up stored snapshots: one indented object per file, one without gases.
+    root = tempfile.mkdtemp(prefix="gasjson-")
+    _write(f"{root}/stn/01-03-2025/weather_10-00.json", json.dumps(
+        {"ingested_at": "2025-03-01T10:00:01.000001+00:00", "latitude": 46.0, "longitude": 18.2,
+         "time": "2025-03-01T10:00", "carbon_monoxide": 200.0, "nitrogen_dioxide": 10.0,
+         "sulphur_dioxide": 2.0, "ozone": 60.0}, indent=4))
+    _write(f"{root}/stn/01-03-2025/weather_11-00.json", json.dumps(
+        {"ingested_at": "2025-03-01T11:00:01+00:00", "latitude": 46.0, "longitude": 18.2, "time": None}, indent=2))
+    rows = sorted(gas_api.read_gas_json(spark, root).collect(), key=lambda r: r.ingested_at)
+    assert [r.carbon_monoxide for r in rows] == [200.0, None] and rows[0].time == "2025-03-01T10:00"
