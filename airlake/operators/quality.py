@@ -195,3 +195,29 @@ def refresh_dates(new_sensor: DataFrame, new_gas: DataFrame) -> DataFrame:
         F.coalesce("sensor_rows", F.lit(0)).cast("long").alias("sensor_rows"),
         F.coalesce("gas_rows", F.lit(0)).cast("long").alias("gas_rows"),
     )
+
+
+# Folder and file-name pattern of a bronze sensor key: .../dd-MM-yyyy/<device>/HH-mm_<tag>.csv
+FILE_HOUR_PATTERN = r"(\d{2}-\d{2}-\d{4})/[^/]+/(\d{2})-(\d{2})_[^/]*$"
+
+
+def file_hour(key: F.Column | str = "object_key") -> F.Column:
+    """The hour a sensor file starts, read from its key; null for other key shapes."""
+    key = F.col(key) if isinstance(key, str) else key
+    day = F.regexp_extract(key, FILE_HOUR_PATTERN, 1)
+    hour = F.regexp_extract(key, FILE_HOUR_PATTERN, 2)
+    return F.when(day != "", F.try_to_timestamp(F.concat(day, F.lit(" "), hour), F.lit("dd-MM-yyyy HH")))
+
+
+def clock_drift(silver_with_file: DataFrame, files: DataFrame, tolerance_hours: float = 1) -> DataFrame:
+    """Per device and day of the file hour: readings, readings stamped more than
+    ``tolerance_hours`` before their file's hour, and the largest such gap."""
+    hours = files.select("file_id", file_hour("object_key").alias("file_hour")).where(F.col("file_hour").isNotNull())
+    gap = (F.unix_micros("file_hour") - F.unix_micros("reading_time")) / F.lit(3600.0 * 1_000_000)
+    joined = silver_with_file.select("file_id", "name", "reading_time").join(hours, "file_id").withColumn("gap", gap)
+    late = F.col("gap") > F.lit(float(tolerance_hours))
+    return joined.groupBy("name", utc_date("file_hour").alias("date")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(F.when(late, 1)).alias("drifted_readings"),
+        F.max(F.when(late, F.col("gap"))).alias("max_drift_hours"),
+    )

@@ -105,3 +105,10 @@ def new_gas_rows(spark: SparkSession, root: str, since: dt.datetime | str) -> Da
 def refresh_dates_from_arrivals(spark: SparkSession, root: str, since: dt.datetime | str = DEFAULT_SINCE) -> DataFrame:
     """Dates whose gold rows must be recomputed after arrivals later than ``since``."""
     return quality.refresh_dates(new_sensor_rows(spark, root, since), new_gas_rows(spark, root, since))
+
+
+def sensor_clock_drift(spark: SparkSession, root: str, tolerance_hours: float = 1) -> DataFrame:
+    """Readings stamped long before the hour of the file that carried them, per device and day."""
+    return quality.clock_drift(
+        layers.silver_sensor(spark, root, keep=("file_id",)), layers.sensor_files(spark, root), tolerance_hours
+    )

@@ -522,3 +522,22 @@ GOLD_AQI_STREAM_SQL = (
     + """ SELECT location_name, name, hour_timestamp, avg_pm2_5, avg_pm10_0, final_aqi, aqi_health_category,
     dominant_pollutant, date FROM gold"""
 )
+SENSOR_CLOCK_DRIFT_SQL = (
+    "WITH "
+    + SILVER_SENSOR_SQL
+    + r""", fh AS (
+  SELECT file_id, try_strptime(regexp_extract(object_key, '(\d{2}-\d{2}-\d{4})/[^/]+/(\d{2})-(\d{2})_[^/]*$', 1)
+      || ' ' || regexp_extract(object_key, '(\d{2}-\d{2}-\d{4})/[^/]+/(\d{2})-(\d{2})_[^/]*$', 2), '%d-%m-%Y %H') AS file_hour
+  FROM sensor_files),
+g AS (SELECT s.name, f.file_hour, (epoch_us(f.file_hour) - epoch_us(s.reading_time)) / 3600000000.0 AS gap
+  FROM silver s JOIN fh f USING (file_id) WHERE f.file_hour IS NOT NULL)
+SELECT name, CAST(file_hour AS DATE) AS date, count(*) AS readings, count(*) FILTER (WHERE gap > 1) AS drifted_readings,
+  max(gap) FILTER (WHERE gap > 1) AS max_drift_hours
+FROM g GROUP BY 1, 2"""
+)
+SITE_HOUR_OF_DAY_PROFILE_SQL = (
+    "WITH "
+    + GOLD_SQL
+    + f""" SELECT location_name, CAST(hour(hour_timestamp) AS INTEGER) AS hour_of_day, count(*) AS device_hours,
+    {_mean2('final_aqi')} AS avg_final_aqi, max(final_aqi) AS max_final_aqi FROM gold GROUP BY 1, 2"""
+)

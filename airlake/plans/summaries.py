@@ -146,3 +146,16 @@ def report_render(
     """One templated four-section report per site."""
     s = location_summary(spark, root, as_of)
     return report.render_report(s, report.report_warnings(s, threshold), threshold)
+
+
+def site_hour_of_day_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per site and UTC hour of day: device-hours, exact mean and worst final AQI."""
+    return (
+        layers.gold(spark, root)
+        .groupBy("location_name", F.hour("hour_timestamp").alias("hour_of_day"))
+        .agg(
+            F.count(F.lit(1)).alias("device_hours"),
+            exact_mean("final_aqi").alias("avg_final_aqi"),
+            F.max("final_aqi").alias("max_final_aqi"),
+        )
+    )
