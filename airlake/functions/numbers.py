@@ -77,7 +77,7 @@ def rounded_mean(total: Column | str, count: Column | str, places: int = 2) -> C
     num = F.abs(k) * F.lit(2) + count.cast("decimal(38,0)") * F.lit(unit)
     den = count.cast("decimal(38,0)") * F.lit(2 * unit)
     quotient = ((num - F.pmod(num, den)) / den).cast("double")
-    signed = F.when(k < 0, -quotient).otherwise(quotient)
+    signed = F.when((k < 0) & (quotient > 0), -quotient).otherwise(quotient)
     return F.when(count > 0, signed / F.lit(float(10**places)))
 
 

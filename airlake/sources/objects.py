@@ -139,11 +139,12 @@ def _copy_partition(source_root: str, dest_root: str):
 def copy_objects(plan: DataFrame, source_root: str, dest_root: str) -> DataFrame:
     """Copy the planned ``copied`` objects from ``source_root`` to ``dest_root``.
 
-    Runs on executors, one object at a time per task. A destination that exists
+    Runs on executors, the objects hashed over tasks by destination key, one
+    object at a time within a task. A destination that exists
     at copy time is left alone and reported as ``exists``; any other storage
     error fails the task and so the run. Returns the plan with the final status.
     """
-    to_copy = plan.where(F.col("status") == "copied")
+    to_copy = plan.where(F.col("status") == "copied").repartition("dest_key")
     kept = plan.where(F.col("status") != "copied")
     copied = to_copy.mapInPandas(_copy_partition(source_root, dest_root), plan.schema)
     return copied.unionByName(kept)

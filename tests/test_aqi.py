@@ -123,6 +123,7 @@ def test_exact_mean_ties_and_empty(spark):
     got = dict((r[0], r[1]) for r in df.groupBy("k").agg(exact_mean("x")).collect())
     # 1.005 rounds up (a double mean would give 1.0), -0.0025 rounds to zero; no values gives null.
     assert got == {1: 1.01, 2: 0.0, 3: None}
+    assert str(got[2]) == "0.0"
 
 
 def test_as_instant_default_is_utc():
