@@ -59,6 +59,7 @@ def test_hourly_run_twice(spark, small_root):
     second = dict(lake.lake_hourly_run(spark, small_root, lk).collect())
     assert first["catalog"] == 3 and first["silver_sensor"] > 0 and first["sync"] > 0
     assert second["sync"] == 0 and second["silver_sensor"] == 0 and second["silver_gas"] == 0
+    assert first["gold"] == layers.gold(spark, small_root).count() and second["gold"] == 0
     assert _rows(lake.gold_table(spark, lk)) == gold_first == _rows(layers.gold(spark, small_root))
     counts = {(r.table_name, r.date): r.row_count for r in lake.lakeio.partition_counts(spark).collect()}
     gold_by_date = {r[0]: r[1] for r in layers.gold(spark, small_root).groupBy("date").count().collect()}
@@ -66,6 +67,21 @@ def test_hourly_run_twice(spark, small_root):
     assert spark.sql("SELECT count(*) FROM air_quality_lake.aqi").first()[0] == sum(gold_by_date.values())
 
 
+def test_gold_catches_up_after_a_failed_run(spark, small_root):
+    lk = new_work_dir(spark, "test-lake")
+    lake.ingest_sensor_feed(spark, small_root, lk, until="2025-03-15T00:00:00Z")
+    lake.ingest_gas_feed(spark, small_root, lk, until="2025-03-15T00:00:00Z")
+    lake.refresh_gold(spark, lk)
+    # The next run ingests the rest and dies before its gold stage.
+    lake.ingest_sensor_feed(spark, small_root, lk)
+    lake.ingest_gas_feed(spark, small_root, lk)
+    pending, _ = lake.pending_gold_dates(spark, lk)
+    assert pending
+    lake.refresh_gold(spark, lk)
+    assert _rows(lake.gold_table(spark, lk)) == _rows(layers.gold(spark, small_root))
+    assert lake.pending_gold_dates(spark, lk)[0] == []
+
+
 def test_refresh_touches_only_new_dates(spark, small_root):
     lk = new_work_dir(spark, "test-lake")
     refreshed = lake.gold_aqi_refresh(spark, small_root, since="2025-03-25T00:00:00Z", lake=lk)
