@@ -45,6 +45,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+# Most partitions a narrow scan is spread over; an unsplittable input is at most
+# a few row groups, so more would only add tiny tasks on a large cluster.
+SPREAD_LIMIT = 64
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has cores.
 
@@ -53,7 +58,7 @@ def spread(df: DataFrame) -> DataFrame:
     and row groups and are returned unchanged; only a narrow scan pays one
     round-robin shuffle, which is cheap at that size.
     """
-    want = df.sparkSession.sparkContext.defaultParallelism
+    want = min(df.sparkSession.sparkContext.defaultParallelism, SPREAD_LIMIT)
     if df.rdd.getNumPartitions() < want:
         return df.repartition(want)
     return df

@@ -12,6 +12,7 @@ reported as ``exists``.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
@@ -127,9 +128,13 @@ def _copy_partition(source_root: str, dest_root: str):
                     continue
                 parent = target.rsplit("/", 1)[0]
                 dst_fs.create_dir(parent, recursive=True)
-                with src_fs.open_input_stream(f"{src_base.rstrip('/')}/{key}") as r, dst_fs.open_output_stream(target) as w:
+                # Copy under a name of our own, then move it into place, so an
+                # interrupted copy never leaves a partial object at the key.
+                partial = f"{parent}/.copying-{uuid.uuid4().hex}"
+                with src_fs.open_input_stream(f"{src_base.rstrip('/')}/{key}") as r, dst_fs.open_output_stream(partial) as w:
                     while chunk := r.read(1 << 20):
                         w.write(chunk)
+                dst_fs.move(partial, target)
                 outcomes.append("copied")
             yield pdf.assign(status=outcomes)
 
@@ -142,7 +147,10 @@ def copy_objects(plan: DataFrame, source_root: str, dest_root: str) -> DataFrame
     Runs on executors, the objects hashed over tasks by destination key, one
     object at a time within a task. A destination that exists
     at copy time is left alone and reported as ``exists``; any other storage
-    error fails the task and so the run. Returns the plan with the final status.
+    error fails the task and so the run. A copy is written under a temporary
+    name and moved into place, so a task lost mid-copy leaves no partial object
+    at the key and its retry copies again. Returns the plan with the final
+    status.
     """
     to_copy = plan.where(F.col("status") == "copied").repartition("dest_key")
     kept = plan.where(F.col("status") != "copied")
