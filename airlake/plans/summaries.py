@@ -48,7 +48,7 @@ def location_top_pollutant(spark: SparkSession, root: str, as_of: dt.datetime |
 
 
 def location_summary(spark: SparkSession, root: str, as_of: dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
-    """The daily 24-hour summary per site, as the project's summary query computes it."""
+    """The daily 24-hour summary per site; identical rows of one hour form one group."""
     return summary.location_summary(layers.gold(spark, root), as_of)
 
 
