@@ -221,3 +221,30 @@ def clock_drift(silver_with_file: DataFrame, files: DataFrame, tolerance_hours:
         F.count(F.when(late, 1)).alias("drifted_readings"),
         F.max(F.when(late, F.col("gap"))).alias("max_drift_hours"),
     )
+
+
+# Station folder in a gas snapshot key: bronze/open_meteo/<fetcher>/<station>/dd-MM-yyyy/weather_HH-mm.json
+STATION_PATTERN = r"([^/]+)/\d{2}-\d{2}-\d{4}/weather_[^/]*$"
+
+
+def station_agreement(normalized: DataFrame) -> DataFrame:
+    """Per UTC hour: snapshots, reporting stations and grid cells, and the spread
+    (largest minus smallest value) of each gas across them.
+
+    ``normalized`` holds typed snapshots with a ``station`` column; null
+    coordinates or gases are ignored by the counts and spreads.
+    """
+    rows = normalized.where(F.col("timestamp").isNotNull()).withColumn("hour_timestamp", hour_start("timestamp"))
+    spreads = [(F.max(g) - F.min(g)).alias(f"{g}_spread") for g in GAS_FIELDS]
+    return rows.groupBy("hour_timestamp").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.countDistinct("station").alias("stations"),
+        F.countDistinct("latitude", "longitude").alias("cells"),
+        *spreads,
+    )
+
+
+def with_station(snapshots: DataFrame) -> DataFrame:
+    """Snapshots with the station id cut from their key (empty key shapes give null)."""
+    station = F.regexp_extract("object_key", STATION_PATTERN, 1)
+    return snapshots.withColumn("station", F.when(station != "", station))

@@ -96,10 +96,11 @@ def rejected_sensor_rows(bronze: DataFrame) -> DataFrame:
     )
 
 
-def normalize_gas(bronze: DataFrame) -> DataFrame:
+def normalize_gas(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Type a gas snapshot: doubles, model time parsed to the minute, UTC date.
 
-    Nothing is filtered; the ingest time and object key are dropped.
+    Nothing is filtered; the ingest time and object key are dropped, and the
+    columns named in ``keep`` follow the typed ones.
     """
     ts = parse_minute_timestamp("time")
     return bronze.select(
@@ -107,7 +108,8 @@ def normalize_gas(bronze: DataFrame) -> DataFrame:
         F.col("longitude").cast("double").alias("longitude"),
         *[F.col(g).cast("double").alias(g) for g in GAS_FIELDS],
         ts.alias("timestamp"),
-    ).withColumn("date", utc_date("timestamp"))
+        *keep,
+    ).withColumn("date", utc_date("timestamp")).select(*SILVER_GAS_COLUMNS, *keep)
 
 
 def distinct_readings(df: DataFrame) -> DataFrame:

@@ -112,3 +112,9 @@ def sensor_clock_drift(spark: SparkSession, root: str, tolerance_hours: float =
     return quality.clock_drift(
         layers.silver_sensor(spark, root, keep=("file_id",)), layers.sensor_files(spark, root), tolerance_hours
     )
+
+
+def gas_station_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """How far the gas readings of different stations and grid cells disagree per hour."""
+    snaps = quality.with_station(layers.gas_snapshots(spark, root))
+    return quality.station_agreement(normalize_gas(snaps, keep=("station",)))

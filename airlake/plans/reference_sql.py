@@ -541,3 +541,18 @@ SITE_HOUR_OF_DAY_PROFILE_SQL = (
     + f""" SELECT location_name, CAST(hour(hour_timestamp) AS INTEGER) AS hour_of_day, count(*) AS device_hours,
     {_mean2('final_aqi')} AS avg_final_aqi, max(final_aqi) AS max_final_aqi FROM gold GROUP BY 1, 2"""
 )
+GAS_STATION_AGREEMENT_SQL = r"""
+WITH g AS (
+  SELECT nullif(regexp_extract(object_key, '([^/]+)/\d{2}-\d{2}-\d{4}/weather_[^/]*$', 1), '') AS station,
+    latitude, longitude, carbon_monoxide, nitrogen_dioxide, sulphur_dioxide, ozone,
+    CASE WHEN regexp_full_match(time, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}')
+      THEN try_strptime(time, '%Y-%m-%dT%H:%M') END AS timestamp
+  FROM gas_snapshots
+)
+SELECT date_trunc('hour', timestamp) AS hour_timestamp, count(*) AS readings, count(DISTINCT station) AS stations,
+  count(DISTINCT CASE WHEN latitude IS NOT NULL AND longitude IS NOT NULL THEN (latitude, longitude) END) AS cells,
+  max(carbon_monoxide) - min(carbon_monoxide) AS carbon_monoxide_spread,
+  max(nitrogen_dioxide) - min(nitrogen_dioxide) AS nitrogen_dioxide_spread,
+  max(sulphur_dioxide) - min(sulphur_dioxide) AS sulphur_dioxide_spread,
+  max(ozone) - min(ozone) AS ozone_spread
+FROM g WHERE timestamp IS NOT NULL GROUP BY 1"""
