@@ -556,3 +556,12 @@ SELECT date_trunc('hour', timestamp) AS hour_timestamp, count(*) AS readings, co
   max(sulphur_dioxide) - min(sulphur_dioxide) AS sulphur_dioxide_spread,
   max(ozone) - min(ozone) AS ozone_spread
 FROM g WHERE timestamp IS NOT NULL GROUP BY 1"""
+GOLD_COVERAGE_GAPS_SQL = (
+    "WITH "
+    + GOLD_SQL
+    + """, d AS (SELECT location_name, date, min(hour_timestamp) AS first_hour, max(hour_timestamp) AS last_hour,
+      count(DISTINCT hour_timestamp) AS hours_present FROM gold GROUP BY 1, 2)
+    SELECT location_name, date, first_hour, last_hour, hours_present,
+      (epoch_us(last_hour) - epoch_us(first_hour)) // 3600000000 + 1 - hours_present AS hours_missing
+    FROM d WHERE (epoch_us(last_hour) - epoch_us(first_hour)) // 3600000000 + 1 - hours_present > 0"""
+)

@@ -159,3 +159,23 @@ def site_hour_of_day_profile(spark: SparkSession, root: str) -> DataFrame:
             F.max("final_aqi").alias("max_final_aqi"),
         )
     )
+
+
+def gold_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Site-days with hours missing between their first and last gold hour.
+
+    ``hours_missing`` counts the UTC hours in that span with no gold row for the
+    site, a sign of an upload outage; site-days without a gap give no row.
+    """
+    span_hours = (F.unix_micros("last_hour") - F.unix_micros("first_hour")) / F.lit(3_600_000_000)
+    return (
+        layers.gold(spark, root)
+        .groupBy("location_name", "date")
+        .agg(
+            F.min("hour_timestamp").alias("first_hour"),
+            F.max("hour_timestamp").alias("last_hour"),
+            F.countDistinct("hour_timestamp").alias("hours_present"),
+        )
+        .withColumn("hours_missing", (span_hours.cast("long") + 1 - F.col("hours_present")))
+        .where(F.col("hours_missing") > 0)
+    )
