@@ -248,3 +248,23 @@ def with_station(snapshots: DataFrame) -> DataFrame:
     """Snapshots with the station id cut from their key (empty key shapes give null)."""
     station = F.regexp_extract("object_key", STATION_PATTERN, 1)
     return snapshots.withColumn("station", F.when(station != "", station))
+
+
+def pm_ratio_anomalies(silver: DataFrame) -> DataFrame:
+    """Per device and day with implausible readings: rows whose PM2.5 exceeds
+    their PM10, rows whose PM1.0 exceeds their PM2.5, out of all rows.
+
+    Particles below 1 um are also below 2.5 um and 10 um, so a healthy sensor
+    never reports these orderings; readings with a missing value are not judged.
+    """
+    pm25_over_pm10 = F.col("pms7003Measurement_pm25Atmo") > F.col("pms7003Measurement_pm100Atmo")
+    pm1_over_pm25 = F.col("pms7003Measurement_pm10Atmo") > F.col("pms7003Measurement_pm25Atmo")
+    return (
+        silver.groupBy("name", "date")
+        .agg(
+            F.count(F.lit(1)).alias("readings"),
+            F.count(F.when(pm25_over_pm10, 1)).alias("pm25_above_pm10"),
+            F.count(F.when(pm1_over_pm25, 1)).alias("pm1_above_pm25"),
+        )
+        .where((F.col("pm25_above_pm10") > 0) | (F.col("pm1_above_pm25") > 0))
+    )

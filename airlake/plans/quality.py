@@ -118,3 +118,8 @@ def gas_station_agreement(spark: SparkSession, root: str) -> DataFrame:
     """How far the gas readings of different stations and grid cells disagree per hour."""
     snaps = quality.with_station(layers.gas_snapshots(spark, root))
     return quality.station_agreement(normalize_gas(snaps, keep=("station",)))
+
+
+def pm_ratio_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Devices and days with particle readings in an impossible size order."""
+    return quality.pm_ratio_anomalies(layers.silver_sensor(spark, root))

@@ -565,3 +565,13 @@ GOLD_COVERAGE_GAPS_SQL = (
       (epoch_us(last_hour) - epoch_us(first_hour)) // 3600000000 + 1 - hours_present AS hours_missing
     FROM d WHERE (epoch_us(last_hour) - epoch_us(first_hour)) // 3600000000 + 1 - hours_present > 0"""
 )
+PM_RATIO_ANOMALIES_SQL = (
+    "WITH "
+    + SILVER_SENSOR_SQL
+    + """ SELECT name, date, count(*) AS readings,
+    count(*) FILTER (WHERE pms7003Measurement_pm25Atmo > pms7003Measurement_pm100Atmo) AS pm25_above_pm10,
+    count(*) FILTER (WHERE pms7003Measurement_pm10Atmo > pms7003Measurement_pm25Atmo) AS pm1_above_pm25
+    FROM silver GROUP BY 1, 2
+    HAVING count(*) FILTER (WHERE pms7003Measurement_pm25Atmo > pms7003Measurement_pm100Atmo) > 0
+      OR count(*) FILTER (WHERE pms7003Measurement_pm10Atmo > pms7003Measurement_pm25Atmo) > 0"""
+)
