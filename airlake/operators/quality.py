@@ -268,3 +268,34 @@ def pm_ratio_anomalies(silver: DataFrame) -> DataFrame:
         )
         .where((F.col("pm25_above_pm10") > 0) | (F.col("pm1_above_pm25") > 0))
     )
+
+
+# Kilometres per degree of latitude (and of longitude at the equator).
+KM_PER_DEGREE = 111.32
+
+
+def location_moves(silver: DataFrame, min_km: float = 1.0) -> DataFrame:
+    """Per device and day, how far apart its reported positions lie.
+
+    ``spread_km`` is the diagonal of the box around the day's coordinates, on an
+    equirectangular approximation at the box's middle latitude, in metres
+    precision. Only device-days spreading more than ``min_km`` are returned: a
+    device moved between sites, or one that reported a bad position fix.
+    """
+    per_day = silver.groupBy("name", "date").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.countDistinct("location_name").alias("sites"),
+        F.min("location_latitude").alias("lat_min"),
+        F.max("location_latitude").alias("lat_max"),
+        F.min("location_longitude").alias("lon_min"),
+        F.max("location_longitude").alias("lon_max"),
+    )
+    dy = (F.col("lat_max") - F.col("lat_min")) * F.lit(KM_PER_DEGREE)
+    dx = (F.col("lon_max") - F.col("lon_min")) * F.lit(KM_PER_DEGREE) * F.cos(
+        F.radians((F.col("lat_max") + F.col("lat_min")) / F.lit(2.0))
+    )
+    return (
+        per_day.withColumn("spread_km", F.round(F.sqrt(dx * dx + dy * dy), 3))
+        .where(F.col("spread_km") > F.lit(float(min_km)))
+        .select("name", "date", "readings", "sites", "lat_min", "lat_max", "lon_min", "lon_max", "spread_km")
+    )

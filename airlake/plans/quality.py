@@ -123,3 +123,8 @@ def gas_station_agreement(spark: SparkSession, root: str) -> DataFrame:
 def pm_ratio_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Devices and days with particle readings in an impossible size order."""
     return quality.pm_ratio_anomalies(layers.silver_sensor(spark, root))
+
+
+def device_location_moves(spark: SparkSession, root: str, min_km: float = 1.0) -> DataFrame:
+    """Devices whose reported positions spread more than ``min_km`` within a day."""
+    return quality.location_moves(layers.silver_sensor(spark, root), min_km)

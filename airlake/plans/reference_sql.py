@@ -575,3 +575,13 @@ PM_RATIO_ANOMALIES_SQL = (
     HAVING count(*) FILTER (WHERE pms7003Measurement_pm25Atmo > pms7003Measurement_pm100Atmo) > 0
       OR count(*) FILTER (WHERE pms7003Measurement_pm10Atmo > pms7003Measurement_pm25Atmo) > 0"""
 )
+DEVICE_LOCATION_MOVES_SQL = (
+    "WITH "
+    + SILVER_SENSOR_SQL
+    + """, d AS (SELECT name, date, count(*) AS readings, count(DISTINCT location_name) AS sites,
+      min(location_latitude) AS lat_min, max(location_latitude) AS lat_max,
+      min(location_longitude) AS lon_min, max(location_longitude) AS lon_max FROM silver GROUP BY 1, 2),
+    s AS (SELECT *, round(sqrt(power((lon_max - lon_min) * 111.32 * cos(radians((lat_max + lat_min) / 2.0)), 2)
+      + power((lat_max - lat_min) * 111.32, 2)), 3) AS spread_km FROM d)
+    SELECT * FROM s WHERE spread_km > 1.0"""
+)
