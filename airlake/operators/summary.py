@@ -13,9 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlake.functions.aqi import POLLUTANT_LABELS, pollutant_rank
+from airlake.functions.aqi import pollutant_rank
 from airlake.functions.numbers import exact_sum, rounded_mean
-from airlake.schemas import INDEX_COLUMNS, SUMMARY_COLUMNS
+from airlake.schemas import SUMMARY_COLUMNS
 
 DEFAULT_AS_OF = dt.datetime(2025, 3, 31, tzinfo=dt.timezone.utc)
 
@@ -228,8 +228,6 @@ def latest_aqi_per_location(gold: DataFrame) -> DataFrame:
 __all__ = [
     "AVERAGED",
     "DEFAULT_AS_OF",
-    "INDEX_COLUMNS",
-    "POLLUTANT_LABELS",
     "as_instant",
     "latest_aqi",
     "latest_aqi_per_location",
