@@ -183,3 +183,21 @@ def test_read_gas_json_indented_files(spark):
         {"ingested_at": "2025-03-01T11:00:01+00:00", "latitude": 46.0, "longitude": 18.2, "time": None}, indent=2))
     rows = sorted(gas_api.read_gas_json(spark, root).collect(), key=lambda r: r.ingested_at)
     assert [r.carbon_monoxide for r in rows] == [200.0, None] and rows[0].time == "2025-03-01T10:00"
+
+
+def test_compacted_append_and_layer_projection(spark):
+    # Made-up rows for two dates, one of them holding most rows.
+    from airlake.schemas import SILVER_GAS
+
+    rows = [(46.0, 18.0, float(i), 1.0, 1.0, 1.0, dt.datetime(2025, 3, 1 + (i % 5 == 0), 10, tzinfo=UTC)) for i in range(50)]
+    df = spark.createDataFrame(rows, "latitude double, longitude double, carbon_monoxide double, nitrogen_dioxide double, "
+                                     "sulphur_dioxide double, ozone double, timestamp timestamp")
+    df = df.withColumn("date", F.to_date("timestamp")).withColumn("extra", F.lit("x"))
+    projected = lake.project_layer(df, SILVER_GAS)
+    assert projected.columns == SILVER_GAS.fieldNames()
+    out = f"{tempfile.mkdtemp(prefix='compact-')}/gas"
+    lake.append_compacted(projected, out)
+    lake.append_compacted(projected, out)
+    back = lake.read_layer(spark, out, SILVER_GAS)
+    assert back.count() == 100
+    assert {r.date.isoformat(): r[1] for r in back.groupBy("date").count().collect()} == {"2025-03-01": 80, "2025-03-02": 20}
