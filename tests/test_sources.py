@@ -77,8 +77,10 @@ def test_sync_copies_once_and_never_overwrites(spark):
     source = _listing(spark, ["uploads/sensors/01-03-2025/a.csv", "uploads/sensors/01-03-2025/b.csv"])
     landed = _listing(spark, [])
     plan = objects.plan_sync(source, landed, "uploads/sensors/", "bronze/sensor/", [dt.date(2025, 3, 1)])
-    done = dict((r.object_key, r.status) for r in objects.copy_objects(plan, src_root, dst_root).collect())
+    result = objects.copy_objects(plan, src_root, dst_root).checkpoint(eager=True)
+    done = dict((r.object_key, r.status) for r in result.collect())
     assert done == {"uploads/sensors/01-03-2025/a.csv": "copied", "uploads/sensors/01-03-2025/b.csv": "exists"}
+    assert [tuple(r) for r in objects.copies_per_day(result).collect()] == [(dt.date(2025, 3, 1), 1)]
     assert open(f"{dst_root}/bronze/sensor/01-03-2025/b.csv").read() == "old"
     assert open(f"{dst_root}/bronze/sensor/01-03-2025/a.csv").read() == "new"
     again = objects.copy_objects(plan, src_root, dst_root).where("status = 'copied'").count()
