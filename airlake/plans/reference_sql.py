@@ -585,3 +585,11 @@ DEVICE_LOCATION_MOVES_SQL = (
       + power((lat_max - lat_min) * 111.32, 2)), 3) AS spread_km FROM d)
     SELECT * FROM s WHERE spread_km > 1.0"""
 )
+SITE_DAILY_EXCEEDANCE_HOURS_SQL = (
+    "WITH "
+    + GOLD_SQL
+    + """, h AS (SELECT location_name, date, hour_timestamp, max(final_aqi) AS worst FROM gold GROUP BY 1, 2, 3)
+    SELECT location_name, date, count(*) AS hours, count(*) FILTER (WHERE worst > 50) AS hours_above_50,
+      count(*) FILTER (WHERE worst > 100) AS hours_above_100, count(*) FILTER (WHERE worst > 150) AS hours_above_150
+    FROM h GROUP BY 1, 2"""
+)

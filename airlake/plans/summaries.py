@@ -179,3 +179,22 @@ def gold_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
         .withColumn("hours_missing", (span_hours.cast("long") + 1 - F.col("hours_present")))
         .where(F.col("hours_missing") > 0)
     )
+
+
+def site_daily_exceedance_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Per site and day: hours with gold rows, and hours whose worst device AQI
+    exceeded 50, 100 and 150 (the upper bounds of Good, Moderate and Unhealthy
+    for Sensitive Groups).
+
+    The worst AQI per site-hour is a partial aggregate first, so a busy site is
+    combined map-side before the per-day counts.
+    """
+    per_hour = layers.gold(spark, root).groupBy("location_name", "date", "hour_timestamp").agg(
+        F.max("final_aqi").alias("worst")
+    )
+    return per_hour.groupBy("location_name", "date").agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.count(F.when(F.col("worst") > 50, 1)).alias("hours_above_50"),
+        F.count(F.when(F.col("worst") > 100, 1)).alias("hours_above_100"),
+        F.count(F.when(F.col("worst") > 150, 1)).alias("hours_above_150"),
+    )
