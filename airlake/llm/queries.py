@@ -9,11 +9,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airlake.llm import covers
 from airlake.llm.byte_bpe import byte_bpe
+from airlake.llm.passage_dedup import repeated_words
 from airlake.llm.repetition import repetition_quality
+from airlake.llm.suffix_dedup import repeated_bytes
 from airlake.llm.token_shards import read_token_shards, write_token_shards
 from airlake.session import new_work_dir, read_table
 
@@ -41,3 +44,36 @@ def documents_token_shards(spark: SparkSession, root: str) -> DataFrame:
     path = f"{new_work_dir(spark, 'tokens')}/shards"
     write_token_shards(read_table(spark, root, "documents"), path, vocabulary("word_bpe_49k.json"), end_id=2)
     return read_token_shards(spark, path).drop("ids")
+
+
+def documents_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes of every document, those in repeated strings of 200 bytes, and a digest of the rest."""
+    docs = read_table(spark, root, "documents")
+    found = repeated_bytes(docs).withColumn("kept", F.sha2("kept", 256))
+    return with_removed(docs, found, F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"), "n_bytes", F.col("text"))
+
+
+def documents_repeated_words(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document, those in repeated windows of 35 words, and a digest of the rest."""
+    docs = read_table(spark, root, "documents")
+    found = repeated_words(docs).withColumn("kept", F.sha2("kept", 256))
+    joined = F.array_join(words(F.col("text")), " ")
+    return with_removed(docs, found, word_count(F.col("text")), "n_words", joined)
+
+
+def words(text: Column) -> Column:
+    """The runs without ASCII white space."""
+    return F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda word: word != "")
+
+
+def word_count(text: Column) -> Column:
+    return F.coalesce(F.size(words(text)), F.lit(0)).cast("long")
+
+
+def with_removed(docs: DataFrame, found: DataFrame, size: Column, size_name: str, whole: Column) -> DataFrame:
+    """Join what was removed from texts to their documents; only digests are shuffled, not texts."""
+    whole = F.sha2(F.coalesce(whole, F.lit("")).cast("binary"), 256)
+    digests = docs.select("doc_id", size.alias(size_name), whole.alias("whole"), covers.text_hash("text").alias("text_hash"))
+    counts = [F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in found.columns if name.startswith("n_")]
+    kept = F.coalesce("kept", "whole").alias("kept_sha256")
+    return digests.join(found, "text_hash", "left").select("doc_id", size_name, *counts, kept)
