@@ -36,6 +36,7 @@ from airlake.llm.storage import Scratch
 PARTS = {"text_low": np.uint16, "text_mid": np.uint16, "text_high": np.uint32, "place_low": np.uint16,
          "place_high": np.uint16, "core": np.uint32, "whole": np.uint64, "many": np.uint8}
 PACKED = "bucket int, known boolean, base long, " + ", ".join(f"{name} binary" for name in PARTS)
+FOUND = "home int, texts binary, marks binary"
 MARKS = "text_id long, marks binary"
 SURE, OPEN = 1, 2  # marks: all passages across this anchor repeat; they need to be compared one by one
 
@@ -85,7 +86,7 @@ def _pack(buckets: int, ids: np.ndarray, places: np.ndarray, cores: np.ndarray,
         bucket = (by % np.uint64(buckets)).astype(np.int32)
         turn = np.argsort(bucket, kind="stable")
         picks, bucket = picks[turn], bucket[turn]
-        begins = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1]))[: len(bucket)])
+        begins = _begins(bucket)
         bounds = np.append(begins, len(bucket))
         none = np.zeros(len(bounds), np.int64)
         columns = [pa.array(bucket[begins]), pa.array(np.full(len(begins), known)), pa.array(np.full(len(begins), base))]
@@ -119,7 +120,7 @@ def _anchors(symbols: Symbols, cover: Cover, buckets: int):
     return run
 
 
-def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Iterable[pa.RecordBatch], homes: int) -> Iterator[pa.RecordBatch]:
     """Sort the fingerprints of some buckets and mark those with an equal neighbour."""
     held: list[tuple[np.ndarray, ...]] = []
     for batch in batches:
@@ -132,7 +133,7 @@ def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts += np.repeat(rows.column("base").to_numpy(), sizes)
             places = wide("place_low", 0) + wide("place_high", 16)
             if known:
-                yield from _marks(texts, places, np.full(len(texts), SURE))
+                yield _found(texts, places, np.full(len(texts), SURE), homes)
             else:
                 cores = wide("core", 0) + (np.repeat(rows.column("bucket").to_numpy(), sizes).astype(np.int64) << 32)
                 held.append((texts, places, cores, part["whole"], part["many"]))
@@ -153,27 +154,44 @@ def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     repeats = (np.bincount(of_whole) > 1) | (np.bincount(of_whole, many[order]) > 0)
     mixed = np.bincount(of_core[new_whole]) > 1
     marks = SURE * repeats[of_whole] + OPEN * (new_whole & mixed[of_core])
-    yield from _marks(texts[order], places[order], marks)
+    yield _found(texts[order], places[order], marks, homes)
 
 
-def _marks(texts: np.ndarray, places: np.ndarray, marks: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row for each text with its places and marks, packed as ``place * 4 + mark``."""
+def _found(texts: np.ndarray, places: np.ndarray, marks: np.ndarray, homes: int) -> pa.RecordBatch:
+    """Places and their marks, packed as ``place * 4 + mark``, for the task that gathers those of a text."""
     keep = np.flatnonzero(marks)
-    keep = keep[np.argsort(texts[keep], kind="stable")]
-    texts, packed = texts[keep], places[keep] * 4 + marks[keep]
-    begins = np.flatnonzero(np.concatenate(([True], texts[1:] != texts[:-1]))[: len(texts)])
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(texts[begins]), ta.binary_column(packed, np.append(begins, len(texts)))], ["text_id", "marks"]
+    home = (ta.mix(texts[keep].astype(np.uint64)) % np.uint64(homes)).astype(np.int32)
+    turn = np.argsort(home, kind="stable")
+    keep, home = keep[turn], home[turn]
+    begins = _begins(home)
+    bounds = np.append(begins, len(home))
+    packed = ta.binary_column(places[keep] * 4 + marks[keep], bounds)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(home[begins]), ta.binary_column(texts[keep], bounds), packed], ["home", "texts", "marks"]
     )
 
 
+def _gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each text with all its marks."""
+    get = lambda batch, name: np.frombuffer(ta.text_bytes(batch.column(name))[0].tobytes(), np.int64)
+    if held := [(get(batch, "texts"), get(batch, "marks")) for batch in batches]:
+        texts, marks = (np.concatenate(values) for values in zip(*held, strict=True))
+        order = np.argsort(texts, kind="stable")
+        begins = _begins(texts[order])
+        column = ta.binary_column(marks[order], np.append(begins, len(order)))
+        yield pa.RecordBatch.from_arrays([pa.array(texts[order][begins]), column], ["text_id", "marks"])
+
+
+def _begins(values: np.ndarray) -> np.ndarray:
+    """Where a run of equal values begins."""
+    return np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1]))[: len(values)])
+
+
 def _unpack(column: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places (within all symbols of the batch), marks and texts of a column of lists of packed marks."""
-    sizes = pc.fill_null(pc.list_value_length(column), 0).to_numpy()
-    data, cuts = ta.text_bytes(column.flatten())
+    """Places (within all symbols of the batch), marks and texts of a column of packed marks."""
+    data, cuts = ta.text_bytes(column)
     packed = np.frombuffer(data.tobytes(), np.int64)
-    counts = np.diff(cuts[np.concatenate(([0], np.cumsum(sizes)))] // 8)
-    of = np.repeat(np.arange(len(sizes)), counts)
+    of = np.repeat(np.arange(len(column)), np.diff(cuts) // 8)
     return (packed >> 2) + bounds[of], packed & 3, of
 
 
@@ -218,13 +236,14 @@ def mark_repeats(texts: DataFrame, symbols: Symbols, cover: Cover, scratch: Scra
     hold repeats, with what ``repeated`` needs to find them.
     """
     spark = texts.sparkSession
-    buckets = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    homes = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 8 * homes
     texts = scratch.write("texts", texts.withColumn("text_id", F.monotonically_increasing_id()))
 
     def compared(rows: DataFrame, run) -> DataFrame:
         packed = rows.mapInArrow(run, PACKED)
-        found = packed.repartition("bucket").mapInArrow(_compare, MARKS)
-        return found.groupBy("text_id").agg(F.collect_list("marks").alias("marks"))
+        found = packed.repartition("bucket").mapInArrow(lambda batches: _compare(batches, homes), FOUND)
+        return found.repartition("home").mapInArrow(_gather, MARKS)
 
     marks = scratch.write("marks", compared(texts.select("text_id", "text"), _anchors(symbols, cover, buckets)))
     some = texts.join(marks, "text_id", "left").where("marks is not null or copies > 1")
