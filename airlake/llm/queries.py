@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from airlake.llm import covers
 from airlake.llm.byte_bpe import byte_bpe
+from airlake.llm.mixing import mix_sources
+from airlake.llm.ngram_join import near_duplicates
 from airlake.llm.passage_dedup import repeated_words
 from airlake.llm.repetition import repetition_quality
+from airlake.llm.sharding import shard_by_bytes
 from airlake.llm.suffix_dedup import repeated_bytes
 from airlake.llm.token_shards import read_token_shards, write_token_shards
 from airlake.session import new_work_dir, read_table
@@ -61,13 +64,31 @@ def documents_repeated_words(spark: SparkSession, root: str) -> DataFrame:
     return with_removed(docs, found, word_count(F.col("text")), "n_words", joined)
 
 
+def documents_sharded(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in 16 shards of nearly equal bytes."""
+    placed = shard_by_bytes(read_table(spark, root, "documents"), 16)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def documents_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose sets of four words in a row are alike by 85 % or more."""
+    return near_duplicates(read_table(spark, root, "documents"), n=4, percent=85)
+
+
+def documents_mixed(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes."""
+    return mix_sources(read_table(spark, root, "documents")).drop("copies")
+
+
 def words(text: Column) -> Column:
     """The runs without ASCII white space."""
     return F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda word: word != "")
 
 
 def word_count(text: Column) -> Column:
-    return F.coalesce(F.size(words(text)), F.lit(0)).cast("long")
+    return F.when(text.isNull(), 0).otherwise(F.size(words(text))).cast("long")
 
 
 def with_removed(docs: DataFrame, found: DataFrame, size: Column, size_name: str, whole: Column) -> DataFrame:
