@@ -7,7 +7,7 @@ classes rule most pairs out before the texts themselves are compared, once per
 pair.
 
 A group of many near copies would still give all its pairs. So each text is first
-compared with one text of every list it is in; what is connected after that needs
+compared with the least edited text of every list it is in; what is connected after that needs
 no further comparison, and only pairs across groups remain.
 """
 
@@ -112,8 +112,9 @@ def _prefixes(n: int, percent: int, buckets: int, frequency):
 def _candidates(percent: int, across: bool):
     """Pairs of texts with a common prefix n-gram that length and position allow.
 
-    First each text with the lowest one of its list only; then, ``across`` groups,
-    all pairs whose groups differ.
+    First each text with one of its list only, the one with the fewest rarer n-grams:
+    edits make rare n-grams, so that is likely what the others were copied from. Then,
+    ``across`` groups, all pairs whose groups differ.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +127,7 @@ def _candidates(percent: int, across: bool):
             return
         tokens, texts, sizes, places, groups = (np.concatenate(values) for values in zip(*held, strict=True))
         held.clear()
-        order = np.lexsort((texts, tokens))
+        order = np.lexsort((texts, places, tokens))
         near = tokens[order[1:]] == tokens[order[:-1]]
         some = np.zeros(len(order), bool)
         some[1:] |= near
@@ -141,7 +142,8 @@ def _candidates(percent: int, across: bool):
 
         def pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
             need = -(-percent * (sizes[left] + sizes[right]) // (100 + percent))  # least common n-grams
-            most = np.minimum(sizes[left] - places[left], sizes[right] - places[right]) + np.minimum(places[left], places[right])
+            # holds at the first n-gram that two similar texts share, where the pair is found
+            most = np.minimum(sizes[left] - places[left], sizes[right] - places[right])
             fits = (texts[left] != texts[right]) & (most >= need)
             fits &= 100 * np.minimum(sizes[left], sizes[right]) >= percent * np.maximum(sizes[left], sizes[right])
             if across:
@@ -253,3 +255,14 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "
     rows = docs.select(F.col(key).alias("id"), text_hash(text).alias("text_hash")).join(found, "text_hash", "left")
     size = F.coalesce("n_shingles", F.lit(0))
     return rows.select(F.col("id").alias(key), size.alias("n_shingles"), F.when(size > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
+
+
+def keep_one_of_each_group(docs: DataFrame, n: int = 5, percent: int = 80, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` without all but one of each group of near duplicates.
+
+    Rows are numbered for this, so repeated keys do no harm. Rows without words stay.
+    """
+    scratch = Scratch(docs.sparkSession, "kept")
+    numbered = scratch.write("documents", docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = near_duplicates(numbered, n, percent, "_row", text)
+    return numbered.join(groups.where("_row = component_id").select("_row"), "_row", "left_semi").select(docs.columns)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from airlake.llm import covers
 from airlake.llm.byte_bpe import byte_bpe
+from airlake.llm.forest_search import nearest_vectors
 from airlake.llm.mixing import mix_sources
 from airlake.llm.ngram_join import near_duplicates
 from airlake.llm.passage_dedup import repeated_words
@@ -21,6 +22,7 @@ from airlake.llm.repetition import repetition_quality
 from airlake.llm.sharding import shard_by_bytes
 from airlake.llm.suffix_dedup import repeated_bytes
 from airlake.llm.token_shards import read_token_shards, write_token_shards
+from airlake.llm.toxicity import toxicity_scores
 from airlake.session import new_work_dir, read_table
 
 
@@ -98,3 +100,16 @@ def with_removed(docs: DataFrame, found: DataFrame, size: Column, size_name: str
     counts = [F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in found.columns if name.startswith("n_")]
     kept = F.coalesce("kept", "whole").alias("kept_sha256")
     return digests.join(found, "text_hash", "left").select("doc_id", size_name, *counts, kept)
+
+
+def embeddings_nearest(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    return nearest_vectors(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def documents_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the documents is held out from learning."""
+    fold = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(5))
+    docs = read_table(spark, root, "documents")
+    scored = toxicity_scores(docs, read_table(spark, root, "labels"), fold != 0)
+    return scored.select("doc_id", (fold == 0).alias("held_out"), "score", "predicted")

@@ -123,6 +123,29 @@ def measure(column: pa.Array) -> dict[str, np.ndarray]:
     return out
 
 
+def verdicts(column: pa.Array, max_covered: float, max_longest: float) -> dict[str, np.ndarray]:
+    """``measure`` with the verdict on every text."""
+    got = measure(column)
+    n, repeats = got["n_words"], got["n_repeat_words"]
+    got["covered_share"] = repeats / np.maximum(n, 1)
+    got["base_failed"] = (n < MIN_WORDS) | (100 * repeats > MAX_REPEATED_PERCENT * n)
+    fits = (got["covered_share"] <= max_covered) & (got["longest_repeat"] <= max_longest * n)
+    got["kept"] = ~got["base_failed"] & fits
+    return got
+
+
+def drop_repetitive(
+    docs: DataFrame, text: str = "text", max_covered: float = MAX_COVERED, max_longest: float = MAX_LONGEST
+) -> DataFrame:
+    """The rows of ``docs`` that ``repetition_quality`` keeps, without a shuffle."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in ta.slices(batches, text):
+            yield batch.filter(pa.array(verdicts(batch.column(text), max_covered, max_longest)["kept"]))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def repetition_quality(
     docs: DataFrame,
     key: str = "doc_id",
@@ -142,12 +165,7 @@ def repetition_quality(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ta.slices(batches, "text"):
-            got = measure(batch.column("text"))
-            n, repeats = got["n_words"], got["n_repeat_words"]
-            share = repeats / np.maximum(n, 1)
-            failed = (n < MIN_WORDS) | (100 * repeats > MAX_REPEATED_PERCENT * n)
-            got |= {"covered_share": share, "base_failed": failed}
-            got["kept"] = ~failed & (share <= max_covered) & (got["longest_repeat"] <= max_longest * n)
+            got = verdicts(batch.column("text"), max_covered, max_longest)
             names = [part.split()[0] for part in RESULT.split(", ")]
             yield pa.RecordBatch.from_arrays([batch.column("id"), *(pa.array(got[n]) for n in names)], ["id", *names])
 
