@@ -10,6 +10,7 @@ place, so no option is tried twice and the time is linear in the piece.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -94,7 +95,7 @@ class ByteBpe:
 def encoder(rank_file: bytes, pattern: str) -> tuple[ByteBpe, ta.ChunkCache]:
     """One encoder for each worker process, kept between its tasks."""
     bpe = ByteBpe(rank_file, pattern)
-    return bpe, ta.ChunkCache(lambda chunks: [bpe.encode(chunk.decode("utf-8", "replace")) for chunk in chunks])
+    return bpe, ta.ChunkCache(lambda chunks: [array("I", bpe.encode(chunk.decode("utf-8", "replace"))).tobytes() for chunk in chunks])
 
 
 def chunk_starts(text: np.ndarray, bounds: np.ndarray) -> np.ndarray:

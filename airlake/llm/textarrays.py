@@ -140,7 +140,8 @@ def covered(spans: np.ndarray, lengths: np.ndarray | int, size: int) -> np.ndarr
 class ChunkCache:
     """Encodes chunks of text to ids, each distinct chunk once.
 
-    ``encode`` takes a list of byte strings and returns as many arrays of ids.
+    ``encode`` takes a list of byte strings and returns the ids of each as the bytes of
+    unsigned 32-bit integers.
     Once more than ``most`` chunks are held, the next batch starts afresh, so
     memory stays bounded however many distinct chunks there are.
     """
@@ -159,7 +160,7 @@ class ChunkCache:
         raw = text.tobytes()
         chunks = [raw[a:b] for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)]
         for i, found in zip(new, self.encode(chunks), strict=True):
-            self.known[names[i]] = np.asarray(found, np.uint32).tobytes()
+            self.known[names[i]] = found
         lists = [self.known[name] for name in names]
         sizes = np.fromiter(map(len, lists), np.int64, len(lists)) // 4
         return gather(np.frombuffer(b"".join(lists), np.uint32), np.concatenate(([0], np.cumsum(sizes))), picks)

@@ -113,14 +113,14 @@ def encoder(vocabulary: str) -> ta.ChunkCache:
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
 
-    def encode(chunks: list[bytes]) -> list[np.ndarray]:
+    def encode(chunks: list[bytes]) -> list[bytes]:
         # one call for all words: calls cost more than words do, and offsets tell whose the ids are
         texts = [chunk.decode("utf-8", "replace") for chunk in chunks]
         found = tokenizer.encode(" ".join(texts), add_special_tokens=False)
         begins = np.fromiter((begin for begin, _ in found.offsets), np.int64, len(found.ids))
         bounds = np.cumsum([0, *(len(text) + 1 for text in texts)])
-        cuts = np.searchsorted(begins, bounds).tolist()
-        ids = np.array(found.ids, np.uint32)
+        cuts = (4 * np.searchsorted(begins, bounds)).tolist()
+        ids = np.array(found.ids, np.uint32).tobytes()
         return [ids[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
     return ta.ChunkCache(encode)
