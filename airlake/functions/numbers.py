@@ -58,9 +58,17 @@ def scaled(c: Column | str) -> Column:
     return (F.signum(c) * F.floor(F.abs(c) * F.lit(float(10**SUM_SCALE)) + F.lit(0.5))).cast("long")
 
 
+# Values below this are summed as 64-bit integers, over 9e7 of them at a time; the few above as wide decimals.
+WIDE = 1e5
+
+
 def exact_sum(c: Column | str) -> Column:
     """Aggregate: exact sum, in millionths, of the non-null values of a double column."""
-    return F.sum(scaled(c))
+    c = _col(c)
+    narrow = F.sum(scaled(F.when(F.abs(c) < WIDE, c)))
+    wide = F.sum(F.when(F.abs(c) >= WIDE, c.cast("decimal(32,6)")))
+    millionths = (F.coalesce(wide, F.lit(0)).cast("decimal(32,6)") * F.lit(10**SUM_SCALE)).cast("decimal(38,0)")
+    return F.when(F.count(c) > 0, F.coalesce(narrow, F.lit(0)).cast("decimal(38,0)") + millionths).cast("decimal(38,0)")
 
 
 def rounded_mean(total: Column | str, count: Column | str, places: int = 2) -> Column:

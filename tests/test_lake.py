@@ -52,11 +52,23 @@ def test_failed_run_is_replaced_not_duplicated(spark, small_root):
     assert read_batched(spark, f"{lk}/silver_sensor", SILVER_SENSOR).select(BATCH_COLUMN).distinct().count() == 1
 
 
-def test_hourly_run_twice(spark, small_root):
+def test_hourly_run_twice(spark, small_root, tmp_path):
     lk = new_work_dir(spark, "test-lake")
-    first = dict(lake.lake_hourly_run(spark, small_root, lk).collect())
+    bucket, copies = tmp_path / "bucket", tmp_path / "copies"
+    copies.mkdir()
+    keys = [r.object_key for r in spark.read.parquet(f"{small_root}/source_objects.parquet").collect()]
+    for key in keys:  # made-up bytes for the listed uploads
+        if not key.endswith("/"):
+            (bucket / key.lstrip("/")).parent.mkdir(parents=True, exist_ok=True)
+            (bucket / key.lstrip("/")).write_text(key)
+    assert dict(lake.lake_hourly_run(spark, small_root, new_work_dir(spark, "test-lake")).collect())["sync"] == 0
+    roots = {"source_root": str(bucket), "dest_root": str(copies)}
+    first = dict(lake.lake_hourly_run(spark, small_root, lk, **roots).collect())
+    found = {str(f.relative_to(copies)): f.read_text() for f in copies.rglob("*") if f.is_file() and f.suffix != ".crc"}
+    assert len(found) == first["sync"]
+    assert all(name.removeprefix("bronze/sensor/") in text for name, text in found.items())
     gold_first = _rows(lake.gold_table(spark, lk))
-    second = dict(lake.lake_hourly_run(spark, small_root, lk).collect())
+    second = dict(lake.lake_hourly_run(spark, small_root, lk, **roots).collect())
     assert first["catalog"] == 3 and first["silver_sensor"] > 0 and first["sync"] > 0
     assert second["sync"] == 0 and second["silver_sensor"] == 0 and second["silver_gas"] == 0
     assert first["gold"] == layers.gold(spark, small_root).count() and second["gold"] == 0
