@@ -219,6 +219,8 @@ def nearest_vectors(
     dealt = groups.select("group", "vector").mapInArrow(index, ROWS).union(asked.select("group", "vector").mapInArrow(ask, ROWS))
     near = dealt.repartition("part").mapInArrow(rank, "query_group long, group long, score double")
     near = near.groupBy("query_group", "group").agg(F.max("score").alias("score"))
+    # with ties, as the smallest keys that settle them are looked up next
+    near = near.withColumn("level", F.rank().over(Window.partitionBy("query_group").orderBy(F.desc("score")))).where(F.col("level") <= k + 1)
     names = groups.select("group", "ids")
     near = near.join(names, "group").withColumn("least", F.element_at("ids", 1))
     top = Window.partitionBy("query_group").orderBy(F.desc("score"), "least")
