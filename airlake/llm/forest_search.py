@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from airlake.llm import textarrays as ta
 from airlake.llm.storage import Scratch
 
 ROWS = "part int, leaves binary, ids binary, vectors binary, queries boolean"
@@ -171,6 +172,16 @@ def nearest_vectors(
             columns = [pa.array([part], pa.int32()), *(pa.array([v], pa.binary()) for v in values), pa.array([asks])]
             yield pa.RecordBatch.from_arrays(columns, ["part", "leaves", "ids", "vectors", "queries"])
 
+    def best(found: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        query, group, score = (np.concatenate(x) for x in zip(*found, strict=True))
+        order = np.lexsort((group, -score, query))
+        query, group, score = query[order], group[order], score[order]
+        new = np.concatenate(([True], (query[1:] != query[:-1]) | (group[1:] != group[:-1])))
+        query, group, score = query[new], group[new], score[new]
+        heads = np.flatnonzero(np.concatenate(([True], query[1:] != query[:-1])))
+        keep = np.arange(len(query)) - np.repeat(heads, np.diff(np.append(heads, len(query)))) <= k
+        return query[keep], group[keep], score[keep]
+
     def rank(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Exact inner products within each leaf; the best ``k + 1`` of each query in this task."""
         sides = {True: ([], [], []), False: ([], [], [])}
@@ -190,16 +201,6 @@ def nearest_vectors(
         leaves, q_leaves = leaves[order], q_leaves[q_order]
         found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
-        def best() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            query, group, score = (np.concatenate(x) for x in zip(*found, strict=True))
-            order = np.lexsort((group, -score, query))
-            query, group, score = query[order], group[order], score[order]
-            new = np.concatenate(([True], (query[1:] != query[:-1]) | (group[1:] != group[:-1])))
-            query, group, score = query[new], group[new], score[new]
-            heads = np.flatnonzero(np.concatenate(([True], query[1:] != query[:-1])))
-            keep = np.arange(len(query)) - np.repeat(heads, np.diff(np.append(heads, len(query)))) <= k
-            return query[keep], group[keep], score[keep]
-
         for leaf in np.unique(q_leaves[:, 0]):
             a, b = np.searchsorted(leaves[:, 0], [leaf, leaf + 1])
             c, d = np.searchsorted(q_leaves[:, 0], [leaf, leaf + 1])
@@ -212,12 +213,26 @@ def nearest_vectors(
                     picks = np.argpartition(-scores, top - 1, axis=1)[:, :top]
                     found.append((np.repeat(q_ids[asks], top), ids[members[picks]].ravel(), np.take_along_axis(scores, picks, 1).ravel()))
                     if sum(len(x[0]) for x in found) > 2_000_000:
-                        found[:] = [best()]
-        query, group, score = best()
-        yield pa.RecordBatch.from_arrays([pa.array(query), pa.array(group), pa.array(score)], ["query_group", "group", "score"])
+                        found[:] = [best(found)]
+        query, group, score = best(found)
+        heads = np.flatnonzero(np.concatenate(([True], query[1:] != query[:-1])))
+        hits = [ta.binary_column(values, np.append(heads, len(query))) for values in (group, score)]
+        yield pa.RecordBatch.from_arrays([pa.array(query[heads]), *hits], ["query_group", "groups", "scores"])
+
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The best of each query over all parts."""
+        found = []
+        for batch in batches:
+            (groups, bounds), (scores, _) = (ta.text_bytes(batch.column(name)) for name in ("groups", "scores"))
+            query = np.repeat(batch.column("query_group").to_numpy(), np.diff(bounds) // 8)
+            found.append((query, np.frombuffer(groups.tobytes(), np.int64), np.frombuffer(scores.tobytes(), np.float64)))
+        if found:
+            columns = [pa.array(values) for values in best(found)]
+            yield pa.RecordBatch.from_arrays(columns, ["query_group", "group", "score"])
 
     dealt = groups.select("group", "vector").mapInArrow(index, ROWS).union(asked.select("group", "vector").mapInArrow(ask, ROWS))
-    near = dealt.repartition("part").mapInArrow(rank, "query_group long, group long, score double")
+    near = dealt.repartition("part").mapInArrow(rank, "query_group long, groups binary, scores binary")
+    near = near.repartition("query_group").mapInArrow(merge, "query_group long, group long, score double")
     near = near.groupBy("query_group", "group").agg(F.max("score").alias("score"))
     # with ties, as the smallest keys that settle them are looked up next
     near = near.withColumn("level", F.rank().over(Window.partitionBy("query_group").orderBy(F.desc("score")))).where(F.col("level") <= k + 1)
