@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from airlake.functions.times import parse_instant
 from airlake.operators import quality
-from airlake.operators.silver import conform_sensor, normalize_gas, rejected_sensor_rows
+from airlake.operators.silver import conform_sensor, normalize_gas
 from airlake.operators.summary import as_instant
 from airlake.plans import layers
 from airlake.session import new_work_dir
+from airlake.sources.ingest import quarantine_sensor
 
 DEFAULT_SINCE = dt.datetime(2025, 3, 25, tzinfo=dt.timezone.utc)
 
@@ -32,22 +33,11 @@ def sensor_reading_time(spark: SparkSession, root: str) -> DataFrame:
     return quality.reading_times(conform_sensor(layers.sensor_readings(spark, root)))
 
 
-def rejected_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Raw sensor lines silver drops, with their file's key and the first failing field."""
-    rejected = rejected_sensor_rows(layers.sensor_readings(spark, root))
-    files = layers.sensor_files(spark, root).select("file_id", "object_key")
-    return rejected.join(files, "file_id", "left").select(
-        "file_id", "object_key", "raw_time_nano", "raw_name", "reason"
-    )
-
-
 def sensor_rejected_rows(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
-    """Quarantine: write the rejected lines beside silver (``<lake>/rejected_sensor``)
-    and return them as stored."""
+    """Quarantine: the raw lines silver drops, with their file's key and the first
+    failing field, written beside silver (``<lake>/rejected_sensor``) once per file."""
     lake = lake or new_work_dir(spark, "lake")
-    path = f"{lake}/rejected_sensor"
-    rejected_rows(spark, root).write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    return quarantine_sensor(spark, layers.sensor_files(spark, root), layers.sensor_readings(spark, root), lake)
 
 
 def gas_snapshot_normalize(spark: SparkSession, root: str) -> DataFrame:

@@ -1,14 +1,13 @@
 """Raw gas API answers: flattening, landing as bronze JSON and fetcher health.
 
 An answer is usable when its HTTP status is 200 and its body is one complete
-JSON object. Parsing uses ``from_json`` with a corrupt-record column, which
-flags truncated bodies, arrays, scalars and HTML error pages; a body must also
-end with its closing brace, which rejects trailing text.
+JSON object; truncated bodies, arrays, scalars, HTML error pages and objects
+followed by more text are not. A value that is no number gives null.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -19,17 +18,15 @@ LANDING_PREFIX = "bronze/open_meteo/"
 # Timestamps in landed JSON keep their microseconds and offset.
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# All values are read as text, so that one of an unexpected type gives null and keeps its record.
 RESPONSE_SCHEMA = StructType(
     [
-        StructField("latitude", DoubleType()),
-        StructField("longitude", DoubleType()),
-        StructField(
-            "current",
-            StructType([StructField("time", StringType())] + [StructField(g, DoubleType()) for g in GAS_FIELDS]),
-        ),
-        StructField("_corrupt_record", StringType()),
+        StructField("latitude", StringType()),
+        StructField("longitude", StringType()),
+        StructField("current", StructType([StructField(n, StringType()) for n in ("time", *GAS_FIELDS)])),
     ]
 )
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 FLAT_COLUMNS = [
     "response_id",
@@ -44,16 +41,24 @@ FLAT_COLUMNS = [
 ]
 
 
+def _one_object(body: Column) -> Column:
+    """``body`` if it is exactly one complete JSON object, else null.
+
+    The body is parsed as the first of two array elements. The second is the body's
+    own hash, which the body cannot contain, so text that closes the array early or
+    adds elements is noticed.
+    """
+    end = F.md5(body)
+    items = F.from_json(F.concat(F.lit("["), body, F.lit(',"'), end, F.lit('"]')), "array<string>", STRICT_JSON)
+    whole = (F.size(items) == 2) & (F.get(items, F.lit(1)) == end) & body.rlike(r"^[ \t\r\n]*\{")
+    return F.when(whole, body)
+
+
 def _parsed(responses: DataFrame) -> DataFrame:
-    parsed = F.from_json("body", RESPONSE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    whole = F.regexp_replace("body", r"\s+$", "").endswith("}")
-    usable = (
-        (F.col("status_code") == 200)
-        & F.col("j").isNotNull()
-        & F.col("j._corrupt_record").isNull()
-        & whole
+    body = F.when(F.col("status_code") == 200, _one_object(F.col("body")))
+    return responses.withColumn("j", F.from_json(body, RESPONSE_SCHEMA, STRICT_JSON)).withColumn(
+        "usable", body.isNotNull()
     )
-    return responses.withColumn("j", parsed).withColumn("usable", F.coalesce(usable, F.lit(False)))
 
 
 def flatten_gas_response(responses: DataFrame) -> DataFrame:
@@ -65,10 +70,10 @@ def flatten_gas_response(responses: DataFrame) -> DataFrame:
         .select(
             "response_id",
             F.col("requested_at").alias("ingested_at"),
-            F.col("j.latitude").alias("latitude"),
-            F.col("j.longitude").alias("longitude"),
+            F.col("j.latitude").try_cast("double").alias("latitude"),
+            F.col("j.longitude").try_cast("double").alias("longitude"),
             F.col("j.current.time").alias("time"),
-            *[F.col(f"j.current.{g}").alias(g) for g in ["carbon_monoxide", "nitrogen_dioxide", "sulphur_dioxide", "ozone"]],
+            *[F.col(f"j.current.{g}").try_cast("double").alias(g) for g in ["carbon_monoxide", "nitrogen_dioxide", "sulphur_dioxide", "ozone"]],
         )
     )
 
@@ -84,9 +89,10 @@ def with_landing_keys(flat: DataFrame, prefix: str = LANDING_PREFIX) -> DataFram
 
 
 def land_snapshots(records: DataFrame, path: str) -> None:
-    """Append records as JSON Lines, one folder per ingest day, nulls written out."""
+    """Append records as JSON Lines, one folder per ingest day, nulls written out.
+    A day too large for one task is written by several."""
     (
-        records.repartition("ingest_day")
+        records.hint("rebalance", "ingest_day")
         .write.mode("append")
         .partitionBy("ingest_day")
         .option("ignoreNullFields", "false")

@@ -134,6 +134,14 @@ def test_gas_answers(spark):
     outcomes = {(r.status_code, r.outcome): r.responses for r in gas_api.response_outcomes(df).collect()}
     assert outcomes == {(200, "stored"): 2, (200, "no_current"): 1, (200, "rejected"): 4, (502, "rejected"): 1,
                         (429, "rejected"): 1}
+    # Made-up bodies: two objects, text before a closing brace, an array closed early, values of other types.
+    bodies = ['{"latitude":1.0}{"latitude":2.0}', '{"latitude":1.0} x }', '{"latitude":1.0}],[{"latitude":2.0}',
+              '{"latitude":1.0},{"latitude":2.0}', '{"latitude":5.0,"current":{"ozone":"n/a","time":"t"}}',
+              '{"current":{"ozone":"12.5"},"latitude":6.0}', '{"current":[],"latitude":7.0}', "", "{}"]
+    odd = spark.createDataFrame([(i, t, 200, b) for i, b in enumerate(bodies)],
+                                "response_id long, requested_at timestamp, status_code int, body string")
+    got = {r.response_id: (r.latitude, r.time, r.ozone) for r in gas_api.flatten_gas_response(odd).collect()}
+    assert got == {4: (5.0, "t", None), 5: (6.0, None, 12.5), 6: (7.0, None, None), 8: (None, None, None)}
     keyed = gas_api.with_landing_keys(gas_api.flatten_gas_response(df)).first()
     assert keyed.object_key == "bronze/open_meteo/01-03-2025/weather_10-16.json"
 
@@ -162,7 +170,7 @@ def test_sql_requests_are_validated_and_read_only(spark):
     spark.createDataFrame([(1,), (2,)], "v int").createOrReplaceTempView("sqltool_rows")
     spark.sql("CREATE OR REPLACE VIEW sqltool_test.aqi AS SELECT 1 AS v UNION ALL SELECT 2")
     fixed = sql_tool.prepare_requests(reqs.withColumn("database", F.lit("sqltool_test")))
-    runs = sql_tool.run_requests(spark, fixed.where("request_id in (1, 5, 6, 7)"))
+    runs = sql_tool.run_requests(spark, fixed.where("request_id in (1, 5, 6, 7)"), f"{tempfile.mkdtemp(prefix='sql-')}/out")
     by_id = {}
     for r in runs.collect():
         by_id.setdefault(r.request_id, []).append(r)
@@ -172,6 +180,24 @@ def test_sql_requests_are_validated_and_read_only(spark):
     assert spark.sql("SELECT count(*) FROM sqltool_test.aqi").first()[0] == 2
 
 
+def test_sql_requests_are_isolated_and_confined(spark):
+    # Made-up chat requests: one fails while it runs, two call Java, one reads a file by path.
+    out = tempfile.mkdtemp(prefix="sql-")
+    spark.range(3).write.parquet(f"{out}/private")
+    spark.sql("CREATE DATABASE IF NOT EXISTS sqltool_odd")
+    spark.sql("CREATE OR REPLACE VIEW sqltool_odd.aqi AS SELECT 'x' AS v")
+    queries = ["SELECT v FROM {table}", "SELECT CAST(v AS INT) FROM {table}",
+               "SELECT reflect('java.lang.System', 'getProperty', 'user.dir')",
+               "SELECT v FROM {table} WHERE v < (SELECT IDENTIFIER('java' || '_method')('java.util.UUID', 'randomUUID'))",
+               f"SELECT * FROM parquet.`{out}/private`", "SELECT v AS `a``b` FROM {table} WHERE v = 'y'"]
+    reqs = spark.createDataFrame([(i, "sqltool_odd", "aqi", q) for i, q in enumerate(queries)],
+                                 "request_id long, database string, table_name string, query string")
+    got = {r.request_id: r for r in sql_tool.run_requests(spark, sql_tool.prepare_requests(reqs), f"{out}/answers").collect()}
+    assert len(got) == len(queries) and got[0].row == {"v": "x"} and got[0].error is None
+    assert got[1].error.startswith("failed") and all(got[i].error.startswith("rejected") for i in (2, 3, 4))
+    assert got[5].error is None and got[5].row is None
+
+
 def test_csv_result_round_trip(spark):
     # Made-up text with commas, quotes, spaces, newlines and non-ASCII.
     texts = ["plain", " lead and trail ", 'quote "inside"', "comma, here", "Ærø Søndre", "two\nlines", ""]
