@@ -211,15 +211,26 @@ def file_hour(key: F.Column | str = "object_key") -> F.Column:
 
 def clock_drift(silver_with_file: DataFrame, files: DataFrame, tolerance_hours: float = 1) -> DataFrame:
     """Per device and day of the file hour: readings, readings stamped more than
-    ``tolerance_hours`` before their file's hour, and the largest such gap."""
-    hours = files.select("file_id", file_hour("object_key").alias("file_hour")).where(F.col("file_hour").isNotNull())
-    gap = (F.unix_micros("file_hour") - F.unix_micros("reading_time")) / F.lit(3600.0 * 1_000_000)
-    joined = silver_with_file.select("file_id", "name", "reading_time").join(hours, "file_id").withColumn("gap", gap)
-    late = F.col("gap") > F.lit(float(tolerance_hours))
+    ``tolerance_hours`` before their file's hour began (slow clocks) or after it ended
+    (fast clocks), and the largest such gaps.
+
+    Readings of files whose key names no hour cannot be judged; they are counted with
+    a null date.
+    """
+    hours = files.select("file_id", file_hour("object_key").alias("file_hour"))
+    ahead = (F.unix_micros("reading_time") - F.unix_micros("file_hour")) / F.lit(3600.0 * 1_000_000)
+    joined = (
+        silver_with_file.select("file_id", "name", "reading_time")
+        .join(hours, "file_id")
+        .withColumns({"slow_by": -ahead, "fast_by": ahead - 1})
+    )
+    slow, fast = (F.col(c) > F.lit(float(tolerance_hours)) for c in ("slow_by", "fast_by"))
     return joined.groupBy("name", utc_date("file_hour").alias("date")).agg(
         F.count(F.lit(1)).alias("readings"),
-        F.count(F.when(late, 1)).alias("drifted_readings"),
-        F.max(F.when(late, F.col("gap"))).alias("max_drift_hours"),
+        F.count(F.when(slow, 1)).alias("slow_readings"),
+        F.max(F.when(slow, F.col("slow_by"))).alias("max_slow_hours"),
+        F.count(F.when(fast, 1)).alias("fast_readings"),
+        F.max(F.when(fast, F.col("fast_by"))).alias("max_fast_hours"),
     )
 
 
@@ -279,16 +290,19 @@ def location_moves(silver: DataFrame, min_km: float = 1.0) -> DataFrame:
 
     ``spread_km`` is the diagonal of the box around the day's coordinates, on an
     equirectangular approximation at the box's middle latitude, in metres
-    precision. Only device-days spreading more than ``min_km`` are returned: a
-    device moved between sites, or one that reported a bad position fix.
+    precision. Only device-days spreading more than ``min_km`` are returned. A
+    coordinate of 0.0 means that the device had no position fix: such readings are
+    counted in ``no_fix_readings`` and stay out of the box.
     """
+    fix = (F.col("location_latitude") != 0) & (F.col("location_longitude") != 0)
     per_day = silver.groupBy("name", "date").agg(
         F.count(F.lit(1)).alias("readings"),
         F.countDistinct("location_name").alias("sites"),
-        F.min("location_latitude").alias("lat_min"),
-        F.max("location_latitude").alias("lat_max"),
-        F.min("location_longitude").alias("lon_min"),
-        F.max("location_longitude").alias("lon_max"),
+        F.count(F.when(~fix, 1)).alias("no_fix_readings"),
+        F.min(F.when(fix, F.col("location_latitude"))).alias("lat_min"),
+        F.max(F.when(fix, F.col("location_latitude"))).alias("lat_max"),
+        F.min(F.when(fix, F.col("location_longitude"))).alias("lon_min"),
+        F.max(F.when(fix, F.col("location_longitude"))).alias("lon_max"),
     )
     dy = (F.col("lat_max") - F.col("lat_min")) * F.lit(KM_PER_DEGREE)
     dx = (F.col("lon_max") - F.col("lon_min")) * F.lit(KM_PER_DEGREE) * F.cos(
@@ -297,5 +311,5 @@ def location_moves(silver: DataFrame, min_km: float = 1.0) -> DataFrame:
     return (
         per_day.withColumn("spread_km", F.round(F.sqrt(dx * dx + dy * dy), 3))
         .where(F.col("spread_km") > F.lit(float(min_km)))
-        .select("name", "date", "readings", "sites", "lat_min", "lat_max", "lon_min", "lon_max", "spread_km")
+        .select("name", "date", "readings", "no_fix_readings", "sites", "lat_min", "lat_max", "lon_min", "lon_max", "spread_km")
     )

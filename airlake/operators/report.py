@@ -4,7 +4,7 @@ templated four-section report per site.
 The summary holds one row per site, so everything here is bounded by the
 number of sites, not by the number of readings. Per-site work (rendering a
 report, one payload per site) stays parallel across sites; only the combined
-payload and the combined report document gather all sites into one row.
+payload gathers all sites into one row.
 """
 
 from __future__ import annotations
@@ -44,6 +44,16 @@ HEALTH_TIPS = {
     "Unhealthy": "Everyone should reduce prolonged or heavy outdoor exertion; sensitive groups should avoid it and keep windows closed.",
 }
 
+# What each pollutant does and how to avoid it (our own wording).
+POLLUTANT_TIPS = {
+    "PM2.5": "Fine particles can cause coughing, tight chest and irritated eyes. Close windows, run an air filter and stay away from smoke and busy roads.",
+    "PM10": "Coarse dust can irritate nose and throat and worsen asthma. Avoid dusty roads and building sites, and wet-wipe instead of sweeping.",
+    "NO2": "Nitrogen dioxide can inflame the airways. Avoid heavy traffic and unvented gas stoves, and keep asthma medicine at hand.",
+    "O3": "Ozone can cause sore throat and shortness of breath. It peaks on sunny afternoons, so exercise in the morning.",
+    "SO2": "Sulphur dioxide can narrow the airways within minutes. Stay away from industrial plumes and coal or oil smoke.",
+    "CO": "Carbon monoxide can cause headache, dizziness and nausea. Avoid running engines and unvented heaters, and seek fresh air if symptoms start.",
+}
+
 
 def as_text(c: Column, dtype: str) -> Column:
     """One summary value as report text: shortest double form with at least one
@@ -91,45 +101,31 @@ def report_warnings(summary: DataFrame, threshold: float = 50) -> DataFrame:
     )
 
 
-def _measure_name(c: Column) -> Column:
-    expr = None
-    for key, label in MEASURE_NAMES.items():
-        cond = c == F.lit(key)
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return expr.otherwise(c)
-
-
-def _tip(category: Column) -> Column:
-    expr = None
-    for key, tip in HEALTH_TIPS.items():
-        cond = category == F.lit(key)
-        expr = F.when(cond, F.lit(tip)) if expr is None else expr.when(cond, F.lit(tip))
-    return expr.otherwise(F.lit("No readings in this period."))
+def _lookup(c: Column, texts: dict[str, str]) -> Column:
+    """The text for the value of ``c``; null for any other value."""
+    return F.coalesce(*[F.when(c == F.lit(key), F.lit(text)) for key, text in texts.items()])
 
 
 def _num(c: str) -> Column:
     return F.coalesce(F.col(c).cast("string"), F.lit("n/a"))
 
 
-def render_report(summary: DataFrame, warnings: DataFrame, threshold: float = 50) -> DataFrame:
+def render_report(summary: DataFrame, threshold: float = 50) -> DataFrame:
     """One templated report per site: time period, warnings (or an all-clear),
     summary and health tips. Headings are followed by two newlines and sections
-    by three; only numbers present in the summary appear in the text."""
-    lines = warnings.select(
-        "location_name",
-        F.struct(
-            F.col("measure").alias("measure"),
-            F.format_string(
-                "- %s: average %s, %s.", _measure_name(F.col("measure")), F.col("value").cast("string"), F.col("band")
-            ).alias("line"),
-        ).alias("w"),
+    by three; only numbers present in the summary appear in the text. Above the
+    threshold, the tips include those for the site's dominant pollutant."""
+    lines = [
+        F.when(
+            F.col(m) > F.lit(float(threshold)),
+            F.format_string(f"- {MEASURE_NAMES[m]}: average %s, %s.", F.col(m).cast("string"), warning_band(m)),
+        )
+        for m in MEASURES
+    ]
+    warning_text = F.coalesce(
+        F.nullif(F.concat_ws("\n", *lines), F.lit("")),
+        F.lit(f"No average exceeded the warning threshold of {threshold:g}. All clear."),
     )
-    per_site = lines.groupBy("location_name").agg(F.array_sort(F.collect_list("w")).alias("ws"))
-    joined = summary.join(per_site, "location_name", "left")
-    warning_text = F.when(
-        F.size(F.coalesce(F.col("ws"), F.array())) > 0,
-        F.array_join(F.transform("ws", lambda w: w["line"]), "\n"),
-    ).otherwise(F.lit(f"No average exceeded the warning threshold of {threshold:g}. All clear."))
     category = health_category("avg_final_aqi")
     period = F.format_string(
         "From %s to %s.",
@@ -149,26 +145,18 @@ def render_report(summary: DataFrame, warnings: DataFrame, threshold: float = 50
         _num("avg_ozone_index"),
         _num("avg_co_index"),
     )
+    tips = F.concat_ws(
+        " ",
+        F.coalesce(_lookup(category, HEALTH_TIPS), F.lit("No readings in this period.")),
+        F.when(F.col("avg_final_aqi") > F.lit(float(threshold)), _lookup(F.col("dominant_pollutant"), POLLUTANT_TIPS)),
+    )
     text = F.concat(
         F.lit("Time period\n\n"), period, F.lit("\n\n\n"),
         F.lit("Warnings\n\n"), warning_text, F.lit("\n\n\n"),
         F.lit("Summary\n\n"), summary_text, F.lit("\n\n\n"),
-        F.lit("Health tips\n\n"), _tip(category),
+        F.lit("Health tips\n\n"), tips,
     )
-    return joined.select("location_name", text.alias("text"))
+    return summary.select("location_name", text.alias("text"))
 
 
 NO_SITES_TEXT = "No site reported readings in this period."
-
-
-def combine_reports(reports: DataFrame, empty_text: str = NO_SITES_TEXT) -> DataFrame:
-    """All site reports as one document (sites in code-point order), one row.
-
-    With no site in the period the document says so instead of being empty.
-    """
-    entries = reports.select(F.struct("location_name", "text").alias("e"))
-    return entries.agg(F.array_sort(F.collect_list("e")).alias("es")).select(
-        F.when(F.size("es") > 0, F.array_join(F.transform("es", lambda e: e["text"]), "\n\n\n"))
-        .otherwise(F.lit(empty_text))
-        .alias("text")
-    )

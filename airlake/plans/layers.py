@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airlake.operators.gold import build_gold, hourly_means, one_reading_per_hour
 from airlake.operators.silver import gas_to_silver, normalize_gas, sensor_to_silver
+from airlake.schemas import GOLD
 from airlake.session import read_table, spread, use_utc
+from airlake.sources.lake import read_layer
 
 
 def sensor_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -50,6 +52,12 @@ def gas_hours(spark: SparkSession, root: str) -> DataFrame:
     return one_reading_per_hour(normalize_gas(gas_snapshots(spark, root)))
 
 
-def gold(spark: SparkSession, root: str, missing: str = "cap") -> DataFrame:
-    """Gold rows of a full run; see :func:`gas_hours` for the gas side."""
+def gold(spark: SparkSession, root: str, missing: str = "cap", lake: str | None = None) -> DataFrame:
+    """Gold rows of a full run; see :func:`gas_hours` for the gas side.
+
+    With ``lake``, the gold table stored there is read instead, so date filters prune
+    its partitions and no raw text is parsed.
+    """
+    if lake:
+        return read_layer(use_utc(spark), f"{lake}/gold_aqi", GOLD)
     return build_gold(silver_sensor(spark, root), normalize_gas(gas_snapshots(spark, root)), missing=missing)

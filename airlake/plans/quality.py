@@ -98,7 +98,7 @@ def refresh_dates_from_arrivals(spark: SparkSession, root: str, since: dt.dateti
 
 
 def sensor_clock_drift(spark: SparkSession, root: str, tolerance_hours: float = 1) -> DataFrame:
-    """Readings stamped long before the hour of the file that carried them, per device and day."""
+    """Readings stamped long before or after the hour of the file that carried them, per device and day."""
     return quality.clock_drift(
         layers.silver_sensor(spark, root, keep=("file_id",)), layers.sensor_files(spark, root), tolerance_hours
     )

@@ -530,9 +530,10 @@ SENSOR_CLOCK_DRIFT_SQL = (
       || ' ' || regexp_extract(object_key, '(\d{2}-\d{2}-\d{4})/[^/]+/(\d{2})-(\d{2})_[^/]*$', 2), '%d-%m-%Y %H') AS file_hour
   FROM sensor_files),
 g AS (SELECT s.name, f.file_hour, (epoch_us(f.file_hour) - epoch_us(s.reading_time)) / 3600000000.0 AS gap
-  FROM silver s JOIN fh f USING (file_id) WHERE f.file_hour IS NOT NULL)
-SELECT name, CAST(file_hour AS DATE) AS date, count(*) AS readings, count(*) FILTER (WHERE gap > 1) AS drifted_readings,
-  max(gap) FILTER (WHERE gap > 1) AS max_drift_hours
+  FROM silver s JOIN fh f USING (file_id))
+SELECT name, CAST(file_hour AS DATE) AS date, count(*) AS readings, count(*) FILTER (WHERE gap > 1) AS slow_readings,
+  max(gap) FILTER (WHERE gap > 1) AS max_slow_hours, count(*) FILTER (WHERE gap < -2) AS fast_readings,
+  max(-gap - 1) FILTER (WHERE gap < -2) AS max_fast_hours
 FROM g GROUP BY 1, 2"""
 )
 SITE_HOUR_OF_DAY_PROFILE_SQL = (
@@ -559,11 +560,12 @@ FROM g WHERE timestamp IS NOT NULL GROUP BY 1"""
 GOLD_COVERAGE_GAPS_SQL = (
     "WITH "
     + GOLD_SQL
-    + """, d AS (SELECT location_name, date, min(hour_timestamp) AS first_hour, max(hour_timestamp) AS last_hour,
-      count(DISTINCT hour_timestamp) AS hours_present FROM gold GROUP BY 1, 2)
-    SELECT location_name, date, first_hour, last_hour, hours_present,
-      (epoch_us(last_hour) - epoch_us(first_hour)) // 3600000000 + 1 - hours_present AS hours_missing
-    FROM d WHERE (epoch_us(last_hour) - epoch_us(first_hour)) // 3600000000 + 1 - hours_present > 0"""
+    + """, h AS (SELECT DISTINCT location_name, hour_timestamp AS t FROM gold),
+    n AS (SELECT location_name, t, (SELECT min(t) FROM h b WHERE b.location_name = a.location_name AND b.t > a.t) AS u
+      FROM h a)
+    SELECT location_name, t + INTERVAL 1 HOUR AS first_missing_hour, u - INTERVAL 1 HOUR AS last_missing_hour,
+      (epoch_us(u) - epoch_us(t)) // 3600000000 - 1 AS hours_missing
+    FROM n WHERE u > t + INTERVAL 1 HOUR"""
 )
 PM_RATIO_ANOMALIES_SQL = (
     "WITH "
@@ -578,18 +580,37 @@ PM_RATIO_ANOMALIES_SQL = (
 DEVICE_LOCATION_MOVES_SQL = (
     "WITH "
     + SILVER_SENSOR_SQL
-    + """, d AS (SELECT name, date, count(*) AS readings, count(DISTINCT location_name) AS sites,
-      min(location_latitude) AS lat_min, max(location_latitude) AS lat_max,
-      min(location_longitude) AS lon_min, max(location_longitude) AS lon_max FROM silver GROUP BY 1, 2),
+    + """, d AS (SELECT name, date, count(*) AS readings, count(*) - count(fix) AS no_fix_readings,
+      count(DISTINCT location_name) AS sites,
+      min(location_latitude * fix) AS lat_min, max(location_latitude * fix) AS lat_max,
+      min(location_longitude * fix) AS lon_min, max(location_longitude * fix) AS lon_max
+      FROM (SELECT *, CASE WHEN location_latitude * location_longitude <> 0 THEN 1 END AS fix FROM silver) GROUP BY 1, 2),
     s AS (SELECT *, round(sqrt(power((lon_max - lon_min) * 111.32 * cos(radians((lat_max + lat_min) / 2.0)), 2)
       + power((lat_max - lat_min) * 111.32, 2)), 3) AS spread_km FROM d)
     SELECT * FROM s WHERE spread_km > 1.0"""
 )
+MEASURED_SQL = """, measured AS (SELECT location_name, date, hour_timestamp, pollutant, value, gas FROM gold,
+  LATERAL (VALUES ('PM2.5', avg_pm2_5, pm25_index, 0), ('PM10', avg_pm10_0, pm10_index, 0),
+    ('NO2', nitrogen_dioxide, no2_index, 1), ('O3', ozone, ozone_index, 1), ('SO2', sulphur_dioxide, so2_index, 1),
+    ('CO', carbon_monoxide, co_index, 1)) m(pollutant, measurement, value, gas) WHERE measurement IS NOT NULL)"""
 SITE_DAILY_EXCEEDANCE_HOURS_SQL = (
     "WITH "
     + GOLD_SQL
-    + """, h AS (SELECT location_name, date, hour_timestamp, max(final_aqi) AS worst FROM gold GROUP BY 1, 2, 3)
-    SELECT location_name, date, count(*) AS hours, count(*) FILTER (WHERE worst > 50) AS hours_above_50,
-      count(*) FILTER (WHERE worst > 100) AS hours_above_100, count(*) FILTER (WHERE worst > 150) AS hours_above_150
-    FROM h GROUP BY 1, 2"""
+    + MEASURED_SQL
+    + """, m AS (SELECT location_name, hour_timestamp, max(value) AS worst, max(gas) AS gas FROM measured GROUP BY 1, 2),
+    h AS (SELECT DISTINCT location_name, date, hour_timestamp FROM gold)
+    SELECT location_name, date, count(*) AS hours, count(*) FILTER (WHERE coalesce(gas, 0) = 0) AS hours_without_gas,
+      count(*) FILTER (WHERE worst > 50) AS hours_above_50, count(*) FILTER (WHERE worst > 100) AS hours_above_100,
+      count(*) FILTER (WHERE worst > 150) AS hours_above_150
+    FROM h LEFT JOIN m USING (location_name, hour_timestamp) GROUP BY 1, 2"""
+)
+SITE_POLLUTANT_TREND_SQL = (
+    "WITH "
+    + GOLD_SQL
+    + MEASURED_SQL
+    + f""", d AS (SELECT location_name, pollutant, date, {_mean2('value')} AS mean_index, count(*) AS device_hours
+      FROM measured GROUP BY 1, 2, 3)
+    SELECT d.location_name, d.pollutant, d.date, d.mean_index, p.mean_index AS previous_mean_index,
+      round(d.mean_index - p.mean_index, 2) AS change, d.device_hours
+    FROM d LEFT JOIN d p ON p.location_name = d.location_name AND p.pollutant = d.pollutant AND p.date = d.date - 1"""
 )

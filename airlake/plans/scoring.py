@@ -82,10 +82,10 @@ def gas_unit_conversion(spark: SparkSession, root: str) -> DataFrame:
     return layers.gas_hours(spark, root).select("hour_timestamp", *[v.alias(k) for k, v in aqi.convert_units().items()])
 
 
-def aqi_final_category_dominant(spark: SparkSession, root: str) -> DataFrame:
+def aqi_final_category_dominant(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Gold hours counted by final AQI, health category and dominant pollutant."""
     return (
-        layers.gold(spark, root)
+        layers.gold(spark, root, lake=lake)
         .groupBy("final_aqi", "aqi_health_category", "dominant_pollutant")
         .agg(F.count(F.lit(1)).alias("hours"))
     )
@@ -110,9 +110,9 @@ def gold_missing_as_null(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def latest_aqi(spark: SparkSession, root: str) -> DataFrame:
+def latest_aqi(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """'What is the air like now': the newest gold row's AQI, category and pollutant."""
-    return summary.latest_aqi(layers.gold(spark, root))
+    return summary.latest_aqi(layers.gold(spark, root, lake=lake))
 
 
 def latest_gases(spark: SparkSession, root: str) -> DataFrame:
@@ -120,6 +120,6 @@ def latest_gases(spark: SparkSession, root: str) -> DataFrame:
     return summary.latest_gases(layers.silver_gas(spark, root))
 
 
-def latest_aqi_per_location(spark: SparkSession, root: str) -> DataFrame:
+def latest_aqi_per_location(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Current AQI per site: each site's newest gold hour."""
-    return summary.latest_aqi_per_location(layers.gold(spark, root))
+    return summary.latest_aqi_per_location(layers.gold(spark, root, lake=lake))

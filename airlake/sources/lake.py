@@ -172,7 +172,7 @@ def read_result_csv(spark: SparkSession, path: str, columns: list[str]) -> DataF
 
 
 def write_report(report: DataFrame, path: str) -> None:
-    """Overwrite the stored report as JSON objects ``{"text": ...}``, non-ASCII kept.
+    """Overwrite the stored reports, one JSON object ``{"text": ...}`` each, non-ASCII kept.
 
     Empty or null text fails the write instead of storing a blank report.
     """
@@ -182,7 +182,7 @@ def write_report(report: DataFrame, path: str) -> None:
         .cast("string")
         .alias("text")
     )
-    guarded.coalesce(1).write.mode("overwrite").json(path)
+    guarded.hint("rebalance").write.mode("overwrite").json(path)
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
