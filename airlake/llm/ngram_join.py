@@ -28,6 +28,7 @@ from airlake.llm.storage import Scratch
 CELLS = 1 << 20  # counters for the frequency of n-grams; their size does not depend on the corpus
 BLOCKS = 16
 CLASSES = 64
+PAIRS = 1 << 21  # pairs looked at together
 PARTS = {"tokens": np.uint32, "texts": np.int64, "sizes": np.uint32, "places": np.uint32, "groups": np.int64}
 PACKED = "bucket int, " + ", ".join(f"{name} binary" for name in PARTS)
 
@@ -133,6 +134,10 @@ def _candidates(percent: int, across: bool):
         some[1:] |= near
         some[:-1] |= near
         order = order[some]
+        if across:  # by size, so that the partners that length and position allow stand together
+            order = order[np.lexsort((texts[order], sizes[order], tokens[order]))]
+        if not len(order):
+            return
         tokens, texts, groups = tokens[order], texts[order], groups[order]
         sizes, places = sizes[order].astype(np.int64), places[order].astype(np.int64)
         heads = np.flatnonzero(np.concatenate(([True], tokens[1:] != tokens[:-1]))[: len(tokens)])
@@ -159,19 +164,24 @@ def _candidates(percent: int, across: bool):
             yield batch_of(pairs(head, every))
             return
         # lists within one group have nothing left to compare
-        apart = np.maximum.reduceat(groups, heads) != np.minimum.reduceat(groups, heads) if len(heads) else []
+        apart = np.maximum.reduceat(groups, heads) != np.minimum.reduceat(groups, heads)
         left = every[np.repeat(apart, ends - heads)]
-        held, count = [], 0
-        gap = 1
-        while len(left := left[left + gap < end[left]]):
-            held.append(pairs(left, left + gap))
-            count += len(held[-1])
-            if count > 1_000_000:
-                yield batch_of(np.unique(np.concatenate(held), axis=0))
-                held, count = [], 0
-            gap += 1
-        if held:
-            yield batch_of(np.unique(np.concatenate(held), axis=0))
+        # the largest partner with which a text still shares enough from this place on
+        most = np.minimum((sizes - places) * (100 + percent) // percent - sizes, 100 * sizes // percent)[left]
+        span = int(sizes.max()) + 1
+        lists = np.repeat(np.arange(len(heads)), ends - heads)
+        upto = np.searchsorted(lists * span + sizes, lists[left] * span + np.clip(most, 0, span - 1), "right")
+        counts = np.maximum(upto - left - 1, 0)
+        left, counts = left[counts > 0], counts[counts > 0]
+        total = np.cumsum(counts)
+        part = 0
+        while part < len(left):
+            done = total[part - 1] if part else 0
+            last = max(part + 1, int(np.searchsorted(total, done + PAIRS, "right")))
+            some = np.repeat(left[part:last], counts[part:last])
+            gap = np.arange(len(some)) - np.repeat(total[part:last] - counts[part:last] - done, counts[part:last])
+            yield batch_of(pairs(some, some + 1 + gap))
+            part = last
 
     return run
 

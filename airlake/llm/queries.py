@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from airlake.llm import covers
 from airlake.llm.byte_bpe import byte_bpe
 from airlake.llm.forest_search import nearest_vectors
+from airlake.llm.language_model import language_scores
 from airlake.llm.mixing import mix_sources
 from airlake.llm.ngram_join import near_duplicates
 from airlake.llm.passage_dedup import repeated_words
@@ -113,3 +114,9 @@ def documents_toxicity(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     scored = toxicity_scores(docs, read_table(spark, root, "labels"), fold != 0)
     return scored.select("doc_id", (fold == 0).alias("held_out"), "score", "predicted")
+
+
+def documents_language_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely a language model finds every document; a seventh of them is held out from learning."""
+    held_out = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(7)) == 2
+    return language_scores(read_table(spark, root, "documents"), ~held_out).withColumn("held_out", held_out)

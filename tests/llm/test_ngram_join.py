@@ -42,3 +42,16 @@ def test_groups_match_comparing_all_pairs(spark):
         got = sorted(tuple(r) for r in near_duplicates(docs, n, percent).collect())
         assert got == sorted(plain(rows, n, percent))
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_unrelated_texts_and_pages_of_one_template(spark):
+    unrelated = [(i, " ".join(f"w{i}x{k}" for k in range(30))) for i in range(6)]
+    docs = spark.createDataFrame(unrelated, "doc_id long, text string")
+    assert {tuple(r) for r in near_duplicates(docs).collect()} == {(i, 26, i) for i in range(6)}
+    assert near_duplicates(docs.limit(1)).count() == 1
+    # made-up pages: one template with ten words of their own each, too few alike for a link
+    template = " ".join(f"menu{k}" for k in range(60))
+    pages = spark.range(20_000).selectExpr(
+        "id AS doc_id", f"concat('{template} ', array_join(transform(sequence(1, 10), k -> concat('own', id, 'x', k)), ' '), ' end of page') AS text"
+    )
+    assert near_duplicates(pages, 5, 80).where("doc_id <> component_id").count() == 0
