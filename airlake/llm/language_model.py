@@ -16,6 +16,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,6 @@ from airlake.llm import textarrays as ta
 from airlake.llm.storage import Scratch
 
 ORDER = 3  # words in the longest n-grams
-SLICE = 12 << 20  # bytes of text
 BEGIN, END = np.uint64(1), np.uint64(2)  # stand for the place before a text, and for its end
 BUCKETS = 64  # by powers of two, so that any count has one
 ENOUGH = 1e-4  # gain in log-likelihood per word below which learning ends
@@ -33,12 +33,26 @@ APART = 8  # one in so many training texts is kept apart to learn the weights
 SCORES = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
+def planes(values: np.ndarray) -> bytes:
+    """The bytes of all values, those of equal weight together: the high ones, mostly zero, compress to nothing."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def from_planes(data: bytes, kind: type) -> np.ndarray:
+    rows = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(rows.T).view(kind).ravel()
+
+
 def _slices(order: int):
-    """Texts as numbers of words; ``names`` holds the hash of each word of the slice."""
+    """Texts as numbers of words; ``names`` holds the hash of each word of the slice.
+
+    A slice holds texts of one part: to be scored only (0), counted (1) or kept apart (2).
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        for batch in ta.slices(batches, "text", SLICE):
+        parts = ((part, batch.filter(pc.equal(batch.column("part"), part))) for batch in batches for part in range(3))
+        for part, batch in ((part, piece) for part, rows in parts for piece in ta.slices([rows], "text")):
             data, bounds = ta.text_bytes(batch.column("text"))
             starts, ends, first = ta.word_ranges(data, bounds)
             sizes = np.diff(first) + order  # BEGIN before the words, END behind them
@@ -48,11 +62,11 @@ def _slices(order: int):
             shift = np.repeat(at[:-1] + order - 1 - first[:-1], np.diff(first))
             tokens[np.arange(len(starts)) + shift] = ta.range_hashes(data, starts, ends, ta.LOWER_VALUES)
             names, tokens = np.unique(tokens, return_inverse=True)
-            packed = [names, tokens.astype(np.uint32), sizes.astype(np.int64), batch.column("part").to_numpy().astype(np.uint8)]
+            packed = [names.tobytes(), planes(tokens.astype(np.uint32)), planes(sizes.astype(np.int64))]
             ids = pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column("id"))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([number]), ids, *(pa.array([p.tobytes()], pa.binary()) for p in packed)],
-                ["slice", "ids", "names", "tokens", "sizes", "parts"],
+                [pa.array([number]), pa.array([part], pa.int32()), ids, *(pa.array([p], pa.binary()) for p in packed)],
+                ["slice", "part", "ids", "names", "tokens", "sizes"],
             )
             number += 1
 
@@ -63,13 +77,12 @@ class Slice:
     """The n-grams of a slice: ``grams[k - 1]`` numbers the ``k``-gram that ends at each place."""
 
     def __init__(self, row: dict, order: int):
-        names, tokens = np.frombuffer(row["names"], np.uint64), np.frombuffer(row["tokens"], np.uint32)
-        self.sizes, self.parts = np.frombuffer(row["sizes"], np.int64), np.frombuffer(row["parts"], np.uint8)
+        names, tokens = np.frombuffer(row["names"], np.uint64), from_planes(row["tokens"], np.uint32)
+        self.sizes = from_planes(row["sizes"], np.int64)
         heads = np.cumsum(self.sizes) - self.sizes
         self.is_token = np.ones(len(tokens), bool)
         for k in range(order - 1):
             self.is_token[heads + k] = False
-        self.text = np.repeat(np.arange(len(self.sizes)), self.sizes)
         self.grams, keys = [tokens.astype(np.int64)], [names & ~np.uint64(3) | np.uint64(1)]
         keys[0][np.searchsorted(names, BEGIN)] = 0
         while len(self.grams) < order:
@@ -81,20 +94,27 @@ class Slice:
             keys.append(longer & ~np.uint64(3) | np.uint64(len(self.grams) & 3))  # the last bits tell the length
         self.firsts = np.concatenate(([0], np.cumsum([len(k) for k in keys])))
         self.keys = np.concatenate(keys)
+        self.order = np.argsort(self.keys)
 
-    def deal(self, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-        """The order of keys by bucket, and where each bucket starts."""
-        bucket = (self.keys >> np.uint64(2)) % np.uint64(buckets)
-        order = np.argsort(bucket.astype(np.int32), kind="stable")
-        return order, np.searchsorted(bucket[order], np.arange(buckets + 1))
+    def questions(self, buckets: int, counted: bool) -> tuple[list[bytes], list[bytes]]:
+        """For each bucket of keys, the gaps between them and how often each occurs here.
 
-    def count(self, part: int) -> np.ndarray:
-        """How often each key occurs in the texts of a part; the place before a text counts as context."""
+        The place before a text counts as context, too.
+        """
         here = self.is_token.copy()
         here[:-1] |= self.is_token[1:]
-        here &= (self.parts == part)[self.text]
         counts = [np.bincount(g[here], minlength=b - a) for g, a, b in zip(self.grams, self.firsts, self.firsts[1:])]
-        return np.concatenate(counts).astype(np.uint32)
+        keys, counts = self.keys[self.order], np.concatenate(counts).astype(np.uint32)[self.order] * np.uint32(counted)
+        edges = np.searchsorted(keys, np.array([(i << 64) // buckets for i in range(1, buckets)], np.uint64))
+        gaps = [planes(np.diff(part, prepend=np.uint64(0))) for part in np.split(keys, edges)]
+        return gaps, [planes(part) for part in np.split(counts, edges)]
+
+    def counts(self, row: dict, name: str) -> np.ndarray:
+        """The answers to the questions, for each key."""
+        out = np.empty(len(self.keys), np.int64)
+        answers = sorted(row["answers"], key=lambda answer: answer["bucket"])
+        out[self.order] = np.concatenate([from_planes(answer[name], np.int64) for answer in answers])
+        return out
 
     def frequencies(self, counts: np.ndarray, total: int, where: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """At the places ``where``, for each length: relative frequency, and bucket of the context."""
@@ -107,64 +127,68 @@ class Slice:
         return shares, buckets
 
 
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Each row as a dictionary, with the list ``ids`` left as an array."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            cells = zip(batch.schema.names, (column[i] for column in batch.columns), strict=True)
+            yield {name: cell.values if name == "ids" else cell.as_py() for name, cell in cells}
+
+
 def _ask(order: int, buckets: int):
+    """The questions of every slice, one row for each bucket of keys."""
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
-            part = Slice(row, order)
-            by, at = part.deal(buckets)
-            columns = [ta.binary_column(v[by], at) for v in (part.keys, part.count(1), part.count(2))]
+            asked = Slice(row, order).questions(buckets, row["part"] > 0)
+            same = [pa.array(np.full(buckets, row["slice"])), pa.array(np.full(buckets, row["part"], np.int32))]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(buckets, row["slice"])), pa.array(np.arange(buckets, dtype=np.int32)), *columns],
-                ["slice", "bucket", "keys", "counted", "apart"],
+                [*same, pa.array(np.arange(buckets, dtype=np.int32)), *(pa.array(a, pa.binary()) for a in asked)],
+                ["slice", "part", "bucket", "gaps", "counts"],
             )
 
     return run
 
 
 def _answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Total counts of every key asked for, in the order of the question."""
-    batches = [b for b in batches if b.num_rows]
-    if not batches:
+    """Counts over all slices of every key asked for, in the order of the question.
+
+    Texts kept apart also learn the counts without them. The last row has no slice: it
+    tells the number of different words here, and of words counted and kept apart.
+    """
+    slices, keys, counts = [], [], []
+    for row in rows_of(batches):
+        slices.append((row["slice"], row["part"], row["bucket"]))
+        keys.append(np.cumsum(from_planes(row["gaps"], np.uint64), dtype=np.uint64))
+        counts.append(from_planes(row["counts"], np.uint32))
+    if not slices:
         return
-    table = pa.Table.from_batches(batches).combine_chunks().to_batches()[0]
-    keys, at = ta.text_bytes(table.column("keys"))
-    distinct, of = np.unique(np.frombuffer(keys.tobytes(), np.uint64), return_inverse=True)
-    totals = []
-    for name in ("counted", "apart"):
-        own = np.frombuffer(ta.text_bytes(table.column(name))[0].tobytes(), np.uint32)
-        totals.append(np.bincount(of, own, len(distinct)).astype(np.int64))
-    words = (distinct & np.uint64(3) == 1) & (totals[0] + totals[1] > 0)
-    sums = [int(words.sum()), int(totals[0][words].sum()), int(totals[1][words].sum())]
-    only_first = lambda v: pa.array([v] + [0] * (table.num_rows - 1))
+    bounds = np.cumsum([len(k) for k in keys])
+    apart = np.repeat([part == 2 for _, part, _ in slices], np.diff(bounds, prepend=0))
+    distinct, of = np.unique(np.concatenate(keys), return_inverse=True)
+    keys, counts = None, np.concatenate(counts)
+    total = np.bincount(of, counts, len(distinct)).astype(np.int64)
+    counted = total - np.bincount(of[apart], counts[apart], len(distinct)).astype(np.int64)
+    names = ["slice", "bucket", "total", "counted", "types", "n_total", "n_counted"]
+    begin = 0
+    for (number, part, bucket), end in zip(slices, bounds.tolist(), strict=True):
+        found = [planes(total[of[begin:end]]), planes(counted[of[begin:end]]) if part == 2 else None]
+        begin = end
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([number]), pa.array([bucket], pa.int32()), *(pa.array([f], pa.binary()) for f in found), *[pa.nulls(1, pa.int64())] * 3], names)
+    words = (distinct & np.uint64(3) == 1) & (total > 0)
+    sums = [int(words.sum()), int(total[words].sum()), int(counted[words].sum())]
     yield pa.RecordBatch.from_arrays(
-        [table.column("slice"), table.column("bucket"), *(ta.binary_column(t[of], at // 8) for t in totals), *map(only_first, sums)],
-        ["slice", "bucket", "counted", "apart", "types", "n_counted", "n_apart"],
-    )
-
-
-def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    """Each row as a dictionary, with the list ``ids`` left as an array."""
-    for batch in batches:
-        for i in range(batch.num_rows):
-            cells = zip(batch.schema.names, (column[i] for column in batch.columns), strict=True)
-            yield {name: cell.values if name == "ids" else cell.as_py() for name, cell in cells}
-
-
-def _counts(row: dict, part: Slice, buckets: int, name: str) -> np.ndarray:
-    by, _ = part.deal(buckets)
-    out = np.empty(len(by), np.int64)
-    out[by] = np.frombuffer(b"".join(a[name] for a in sorted(row["answers"], key=lambda a: a["bucket"])), np.int64)
-    return out
+        [pa.nulls(1, pa.int64()), pa.nulls(1, pa.int32()), *[pa.nulls(1, pa.binary())] * 2, *(pa.array([n]) for n in sums)], names)
 
 
-def _events(order: int, buckets: int, total: int):
+def _events(order: int, total: int):
     """For each word of the texts kept apart: frequencies and context buckets under the counted texts."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
             part = Slice(row, order)
-            where = np.flatnonzero(part.is_token & (part.parts == 2)[part.text])
-            shares, kinds = part.frequencies(_counts(row, part, buckets, "counted"), total, where)
+            shares, kinds = part.frequencies(part.counts(row, "counted"), total, np.flatnonzero(part.is_token))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([np.stack(shares).tobytes()], pa.binary()), pa.array([np.stack(kinds).tobytes()], pa.binary())],
                 ["shares", "kinds"],
@@ -228,13 +252,13 @@ def learn_weights(events: DataFrame, order: int, types: int) -> np.ndarray:
         before = gain / n
 
 
-def _score(order: int, buckets: int, total: int, types: int, weights: np.ndarray):
+def _score(order: int, total: int, types: int, weights: np.ndarray):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
             part = Slice(row, order)
-            counts = _counts(row, part, buckets, "counted") + _counts(row, part, buckets, "apart")
-            where = np.flatnonzero(part.is_token)
-            text, n = part.text[where], len(part.sizes)
+            counts = part.counts(row, "total")
+            n, where = len(part.sizes), np.flatnonzero(part.is_token)
+            text = np.repeat(np.arange(n), part.sizes)[where]
             own = counts[part.grams[0][where]]
             chances = mixed(*part.frequencies(counts, total, where), weights, types)[-1]
             known = np.bincount(text, own > 0, n).astype(np.int64)
@@ -261,20 +285,19 @@ def language_scores(docs: DataFrame, train: Column, key: str = "doc_id", text: s
     part = F.when(~F.coalesce(train, F.lit(False)), 0).when(F.pmod(F.xxhash64(key), F.lit(APART)) == 0, 2).otherwise(1)
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), part.alias("part"))
     kind = docs.schema[key].dataType.simpleString()
-    packed = "names binary, tokens binary, sizes binary, parts binary"
-    slices = scratch.write("slices", rows.mapInArrow(_slices(order), f"slice long, ids array<{kind}>, {packed}"))
-    asked = slices.drop("ids").mapInArrow(_ask(order, buckets), "slice long, bucket int, keys binary, counted binary, apart binary")
-    answers = asked.repartitionById(buckets, "bucket").mapInArrow(
-        _answer, "slice long, bucket int, counted binary, apart binary, types long, n_counted long, n_apart long")
-    answers = scratch.write("answers", answers)
-    types, counted, apart = (n or 0 for n in answers.agg(F.sum("types"), F.sum("n_counted"), F.sum("n_apart")).first())
-
-    def answered(slices: DataFrame, *names: str) -> DataFrame:
-        lists = answers.groupBy("slice").agg(F.collect_list(F.struct("bucket", *names)).alias("answers"))
-        return slices.join(lists, "slice")
-
-    events = answered(slices.drop("ids"), "counted").mapInArrow(_events(order, buckets, counted), "shares binary, kinds binary")
-    weights = learn_weights(scratch.write("events", events), order, types)
-    scored = answered(slices, "counted", "apart").mapInArrow(
-        _score(order, buckets, counted + apart, types, weights), f"id {kind}, {SCORES}")
+    slices = f"slice long, part int, ids array<{kind}>, names binary, tokens binary, sizes binary"
+    slices = scratch.write("slices", rows.mapInArrow(_slices(order), slices))
+    asked = slices.drop("ids").mapInArrow(_ask(order, buckets), "slice long, part int, bucket int, gaps binary, counts binary")
+    answers = "slice long, bucket int, total binary, counted binary, types long, n_total long, n_counted long"
+    answers = scratch.write("answers", asked.repartitionById(buckets, "bucket").mapInArrow(_answer, answers))
+    types, total, counted = (n or 0 for n in answers.agg(F.sum("types"), F.sum("n_total"), F.sum("n_counted")).first())
+
+    def answered(slices: DataFrame, name: str) -> DataFrame:
+        told = answers.where(F.col(name).isNotNull()).groupBy("slice")
+        return slices.join(told.agg(F.collect_list(F.struct("bucket", name)).alias("answers")), "slice")
+
+    apart = answered(slices.where("part = 2").drop("ids"), "counted")
+    events = scratch.write("events", apart.mapInArrow(_events(order, counted), "shares binary, kinds binary"))
+    weights = learn_weights(events, order, types)
+    scored = answered(slices, "total").mapInArrow(_score(order, total, types, weights), f"id {kind}, {SCORES}")
     return scored.withColumnRenamed("id", key)

@@ -73,14 +73,13 @@ def some_texts(n):
     return out
 
 
-def test_scores_match_dictionaries(spark, monkeypatch):
+def test_scores_match_dictionaries(spark):
     rows = [(None if i == 20 else i // 2 * 2, t, 7) for i, t in enumerate(some_texts(80))]
     docs = spark.createDataFrame(rows, "doc_id long, text string, score int")
     apart = F.when(F.pmod(F.xxhash64("doc_id"), F.lit(lm.APART)) == 0, 2).otherwise(1)
     held = F.coalesce(F.col("doc_id") % 3 == 0, F.lit(False))
     parts = docs.select("doc_id", "text", F.when(held, 0).otherwise(apart)).collect()
-    for order, size in ((3, lm.SLICE), (2, 2000)):
-        monkeypatch.setattr(lm, "SLICE", size)
+    for order in (3, 2):
         got = lm.language_scores(docs, ~held, order=order).collect()
         order_by = lambda r: (r[0] is None, r[0] or 0, r[1], round(r[4], 6))
         for a, b in zip(sorted(map(tuple, got), key=order_by), sorted(plain(parts, order), key=order_by), strict=True):
