@@ -23,6 +23,7 @@ PLACES = 1 << 44  # a node's number is its level times this, plus its place in t
 GROUPS_LEVEL = 64  # levels from here on join the roots of groups; no group has that many levels of its own
 TOP = 128 * PLACES
 SMALL = 100_000  # nodes; the top of the trees, up to this size, goes to all tasks
+JOINED = 3  # levels at the bottom that are joined by key whatever their size
 ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 
 
@@ -177,21 +178,17 @@ def verify(manifest: Manifest, docs: DataFrame) -> DataFrame:
     )
 
     # the few nodes near the top are on everyone's way, so they are sent to all tasks instead of joined by key
-    nodes = manifest.nodes
-    level = F.floor(F.col("id") / PLACES)
-    counts = sorted(((r["level"], r["n"]) for r in nodes.groupBy(level.alias("level")).agg(F.count("*").alias("n")).collect()), reverse=True)
-    cut, held = GROUPS_LEVEL, 0
-    for at, n in counts:
-        held += n
-        if held > SMALL:
-            break
-        cut = at
-    if counts and counts[-1][0] < cut:
-        low = climb(start, nodes.where(F.col("id") < cut * PLACES), False, scratch, "low")
-        start, low = low.where(F.col("node") >= cut * PLACES), low.where(F.col("node") < cut * PLACES)
-        paths = low.union(climb(start, nodes.where(F.col("id") >= cut * PLACES), True, scratch, "high"))
-    else:
-        paths = climb(start, nodes, True, scratch, "high")
+    nodes, level = manifest.nodes, F.floor(F.col("id") / PLACES)
+    counts = nodes.groupBy(level.alias("level")).agg(F.count("*").alias("n")).orderBy(F.desc("level")).collect()
+    cut, held = TOP // PLACES, 0
+    for row in counts:
+        held += row["n"]
+        if held <= SMALL:
+            cut = max(row["level"], JOINED)
+    near_top = F.col("node") >= cut * PLACES
+    low = climb(start, nodes.where(F.col("id") < cut * PLACES), False, scratch, "low")
+    high = climb(low.where(near_top), nodes.where(F.col("id") >= cut * PLACES), True, scratch, "high")
+    paths = low.where(~near_top).union(high)
 
     steps = F.sort_array(F.collect_list(F.struct("step", "siblings")))
     proofs = paths.groupBy("leaf_id").agg(steps.alias("steps"), F.max_by("folded", "step").alias("folded_root"))
