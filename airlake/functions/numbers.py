@@ -6,13 +6,12 @@ empty text and (for whole numbers) exponent notation become null. Spark's own
 ``cast`` would accept ``NaN``/``Infinity`` and exponents, so the shape is checked
 with a regular expression first, which stays inside whole-stage codegen.
 
-Means are exact: each value is scaled to an integer count of millionths, the
-integers are summed as 64-bit longs (cheap in the aggregation buffer, exact,
-and mergeable across partial aggregates), and the mean is rounded half away
-from zero with integer arithmetic once per group. A mean therefore never
-depends on summation order or partitioning. A sum beyond 9.2e12 value units
-(for example 1.4e8 readings of 65535 in one group) overflows the long, which
-raises an error under ANSI mode rather than giving a wrong mean.
+Means are exact, whatever the order and partitioning of the rows. Ordinary values
+(up to six decimals, below 100,000) are summed as whole millionths in 64-bit
+integers, which is cheap; values with more decimals, or larger ones, as decimals of
+17 places. Readings from ten billion up, which no sensor can mean, are summed as
+doubles, so that one of them can spoil its own hour but never stop a job. The mean
+is rounded half away from zero once per group.
 """
 
 from __future__ import annotations
@@ -23,8 +22,11 @@ from pyspark.sql import functions as F
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 WHOLE_TEXT = r"^[+-]?[0-9]+$"
 
-# Decimal places kept by exact sums; raw values carry fewer decimals than this.
-SUM_SCALE = 6
+MILLION = 10**6
+# Decimal places kept by exact sums; a double just below a half hundredth has no more.
+SUM_PLACES = 17
+WIDE = 1e5  # from here on values are summed as decimals; 64-bit millionths hold 9e7 smaller ones
+HUGE = 1e10  # from here on as doubles
 
 
 def _col(c: Column | str) -> Column:
@@ -52,41 +54,58 @@ def empty_as_null(c: Column | str) -> Column:
     return F.when(c != F.lit(""), c)
 
 
-def scaled(c: Column | str) -> Column:
+def millionths(c: Column | str) -> Column:
     """A double as a whole number of millionths, rounded half away from zero."""
     c = _col(c)
-    return (F.signum(c) * F.floor(F.abs(c) * F.lit(float(10**SUM_SCALE)) + F.lit(0.5))).cast("long")
-
-
-# Values below this are summed as 64-bit integers, over 9e7 of them at a time; the few above as wide decimals.
-WIDE = 1e5
+    return (F.signum(c) * F.floor(F.abs(c) * F.lit(float(MILLION)) + F.lit(0.5))).cast("long")
 
 
 def exact_sum(c: Column | str) -> Column:
-    """Aggregate: exact sum, in millionths, of the non-null values of a double column."""
+    """Aggregate: the sum of the non-null values of a double column.
+
+    A struct of ``units`` (an exact number of units of 1e-17) and ``huge`` (the sum of
+    values that no exact sum can hold, null without any). Add several with :func:`merged_sum`.
+    """
     c = _col(c)
-    narrow = F.sum(scaled(F.when(F.abs(c) < WIDE, c)))
-    wide = F.sum(F.when(F.abs(c) >= WIDE, c.cast("decimal(32,6)")))
-    millionths = (F.coalesce(wide, F.lit(0)).cast("decimal(32,6)") * F.lit(10**SUM_SCALE)).cast("decimal(38,0)")
-    return F.when(F.count(c) > 0, F.coalesce(narrow, F.lit(0)).cast("decimal(38,0)") + millionths).cast("decimal(38,0)")
+    short = (F.abs(c) < WIDE) & (millionths(F.when(F.abs(c) < WIDE, c)) / F.lit(float(MILLION)) == c)
+    narrow = F.coalesce(F.sum(F.when(short, millionths(c))), F.lit(0)).cast("decimal(20,0)")
+    long = F.coalesce(F.sum(F.when(~short & (F.abs(c) < HUGE), c.cast("decimal(27,17)"))), F.lit(0))
+    units = narrow * F.lit(10 ** (SUM_PLACES - 6)) + (long * F.lit(10**SUM_PLACES)).cast("decimal(38,0)")
+    return F.struct(units.cast("decimal(38,0)").alias("units"), F.sum(F.when(F.abs(c) >= HUGE, c)).alias("huge"))
+
+
+def merged_sum(total: str) -> Column:
+    """Aggregate: sums made by :func:`exact_sum`, added up."""
+    return F.struct(F.sum(f"{total}.units").cast("decimal(38,0)").alias("units"), F.sum(f"{total}.huge").alias("huge"))
 
 
 def rounded_mean(total: Column | str, count: Column | str, places: int = 2) -> Column:
-    """Mean ``total / count`` rounded half away from zero to ``places``, as a double.
+    """Mean of ``count`` values with the exact sum ``total``, rounded half away from zero.
+
+    The quotient is formed in decimals as ``(num - pmod(num, den)) / den``, an exact
+    multiple, so no intermediate rounding can move a value across a half. A zero count
+    gives null.
+    """
+    total, count = _col(total), _col(count)
+    unit = 10 ** (SUM_PLACES - places)
+    k = total["units"]
+    num = F.abs(k) * F.lit(2) + count.cast("decimal(20,0)") * F.lit(unit)
+    den = count.cast("decimal(20,0)") * F.lit(2 * unit)
+    quotient = ((num - F.pmod(num, den)) / den).cast("double") / F.lit(float(10**places))
+    exact = F.when((k < 0) & (quotient > 0), -quotient).otherwise(quotient)
+    rough = F.round((total["huge"] + k.cast("double") / F.lit(float(10**SUM_PLACES))) / count, places)
+    return F.when(count > 0, F.when(total["huge"].isNull(), exact).otherwise(rough))
+
+
+def whole_mean(total: Column | str, count: Column | str) -> Column:
+    """Mean of whole numbers such as index values, rounded half away from zero to 2 places.
 
-    ``total`` is an exact sum in millionths (see :func:`exact_sum`) and
-    ``count`` the number of values summed. The quotient is formed in decimals
-    as ``(num - pmod(num, den)) / den``, an exact multiple, so no intermediate
-    rounding can move a value across a half. A zero count gives null.
+    Their plain double sum is exact, so 64-bit integers do the rest. A zero count gives null.
     """
     total, count = _col(total), _col(count)
-    unit = 10 ** (SUM_SCALE - places)
-    k = total.cast("decimal(38,0)")
-    num = F.abs(k) * F.lit(2) + count.cast("decimal(38,0)") * F.lit(unit)
-    den = count.cast("decimal(38,0)") * F.lit(2 * unit)
-    quotient = ((num - F.pmod(num, den)) / den).cast("double")
-    signed = F.when((k < 0) & (quotient > 0), -quotient).otherwise(quotient)
-    return F.when(count > 0, signed / F.lit(float(10**places)))
+    num = F.abs(total).cast("long") * 200 + count
+    hundredths = (num - F.pmod(num, 2 * count)) / (2 * count)
+    return F.when(count > 0, F.when((total < 0) & (hundredths > 0), -hundredths).otherwise(hundredths) / F.lit(100.0))
 
 
 def exact_mean(c: Column | str, places: int = 2) -> Column:

@@ -24,7 +24,6 @@ from airlake.schemas import GAS_FIELDS, GOLD_COLUMNS, PM1, PM10, PM25
 
 MEAN_COLUMNS = ["avg_pm1_0", "avg_pm2_5", "avg_pm10_0"]
 HOUR_KEY = ["location_name", "name", "hour_timestamp"]
-GAS_HOUR_COLUMNS = ["hour_timestamp", "date", "carbon_monoxide", "nitrogen_dioxide", "ozone", "sulphur_dioxide"]
 
 
 def only_dates(df: DataFrame, dates: Iterable[dt.date] | DataFrame | None) -> DataFrame:

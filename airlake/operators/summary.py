@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlake.functions.aqi import pollutant_rank
-from airlake.functions.numbers import exact_sum, rounded_mean
+from airlake.functions.numbers import whole_mean
 from airlake.schemas import SUMMARY_COLUMNS
 
 DEFAULT_AS_OF = dt.datetime(2025, 3, 31, tzinfo=dt.timezone.utc)
@@ -69,15 +69,15 @@ def pollutant_occurrences(window: DataFrame) -> DataFrame:
 
 
 def _average_parts():
-    """Exact sums and counts of the seven averaged columns."""
+    """Sums and counts of the seven averaged columns, all whole numbers."""
     parts = []
     for col, name in AVERAGED:
-        parts += [exact_sum(col).alias(f"{name}__sum"), F.count(col).alias(f"{name}__n")]
+        parts += [F.sum(col).alias(f"{name}__sum"), F.count(col).alias(f"{name}__n")]
     return parts
 
 
 def _finish_averages():
-    return {name: rounded_mean(f"{name}__sum", f"{name}__n") for _, name in AVERAGED}
+    return {name: whole_mean(f"{name}__sum", f"{name}__n") for _, name in AVERAGED}
 
 
 def location_averages(occurrences: DataFrame) -> DataFrame:

@@ -24,10 +24,10 @@ def _whole(col: str) -> str:
 
 def _mean2(x: str) -> str:
     """Exact mean of non-negative or negative doubles, half away from zero, 2 places."""
-    k = f"sum(CAST(round({x} * 1e6) AS HUGEINT))"
+    k = f"sum(CAST(CAST(CAST({x} AS VARCHAR) AS DECIMAL(24,13)) * 10000000000000 AS HUGEINT))"
     n = f"count({x})"
     return (
-        f"(sign({k}) * ((2 * abs({k}) + {n} * 10000) // (2 * nullif({n}, 0) * 10000)) / 100e0)"
+        f"(sign({k}) * ((2 * abs({k}) + {n} * 100000000000::HUGEINT) // (2 * nullif({n}, 0) * 100000000000::HUGEINT)) / 100e0)"
     )
 
 

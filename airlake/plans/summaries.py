@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airlake.functions.aqi import POLLUTANT_PRIORITY, warning_band
-from airlake.functions.numbers import exact_mean
+from airlake.functions.numbers import whole_mean
 from airlake.operators import report, summary
 from airlake.operators.summary import DEFAULT_AS_OF
 from airlake.plans import layers
@@ -94,24 +94,26 @@ def location_summary_mode(
 
 def hourly_category_counts(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Device-hours per site, date and health category over all of gold."""
-    return (
-        layers.gold(spark, root, lake=lake)
-        .groupBy("location_name", "date", "aqi_health_category")
-        .agg(F.count(F.lit(1)).alias("device_hours"))
-    )
+    return category_counts(layers.gold(spark, root, lake=lake))
+
+
+def category_counts(gold: DataFrame) -> DataFrame:
+    """Gold rows per site, date and health category."""
+    return gold.groupBy("location_name", "date", "aqi_health_category").agg(F.count(F.lit(1)).alias("device_hours"))
 
 
 def daily_location_aqi(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Per site and date: exact mean and worst final AQI, device-hours and devices."""
-    return (
-        layers.gold(spark, root, lake=lake)
-        .groupBy("location_name", "date")
-        .agg(
-            exact_mean("final_aqi").alias("avg_final_aqi"),
-            F.max("final_aqi").alias("max_final_aqi"),
-            F.count(F.lit(1)).alias("device_hours"),
-            F.countDistinct("name").alias("devices"),
-        )
+    return daily_aqi(layers.gold(spark, root, lake=lake))
+
+
+def daily_aqi(gold: DataFrame) -> DataFrame:
+    """Mean and worst final AQI of gold rows per site and date."""
+    return gold.groupBy("location_name", "date").agg(
+        whole_mean(F.sum("final_aqi"), F.count("final_aqi")).alias("avg_final_aqi"),
+        F.max("final_aqi").alias("max_final_aqi"),
+        F.count(F.lit(1)).alias("device_hours"),
+        F.countDistinct("name").alias("devices"),
     )
 
 
@@ -146,7 +148,11 @@ def hourly_threshold_warnings(
     spark: SparkSession, root: str, threshold: float = 50, lake: str | None = None
 ) -> DataFrame:
     """Every gold device-hour and pollutant whose sub-index is above ``threshold``."""
-    gold = layers.gold(spark, root, lake=lake)
+    return threshold_warnings(layers.gold(spark, root, lake=lake), threshold)
+
+
+def threshold_warnings(gold: DataFrame, threshold: float = 50) -> DataFrame:
+    """Sub-indices of gold rows above ``threshold``, each with its band."""
     stacked = gold.select(
         "location_name",
         "name",
@@ -195,7 +201,7 @@ def site_hour_of_day_profile(spark: SparkSession, root: str, lake: str | None =
         .groupBy("location_name", F.hour("hour_timestamp").alias("hour_of_day"))
         .agg(
             F.count(F.lit(1)).alias("device_hours"),
-            exact_mean("final_aqi").alias("avg_final_aqi"),
+            whole_mean(F.sum("final_aqi"), F.count("final_aqi")).alias("avg_final_aqi"),
             F.max("final_aqi").alias("max_final_aqi"),
         )
     )
@@ -259,7 +265,7 @@ def site_pollutant_trend(spark: SparkSession, root: str, lake: str | None = None
         .select("location_name", "date", F.inline(F.array(*pairs)))
         .where(F.col("value").isNotNull())
         .groupBy("location_name", "pollutant", "date")
-        .agg(exact_mean("value").alias("mean_index"), F.count("value").alias("device_hours"))
+        .agg(whole_mean(F.sum("value"), F.count("value")).alias("mean_index"), F.count("value").alias("device_hours"))
     )
     days = Window.partitionBy("location_name", "pollutant").orderBy("date")
     day_before = F.lag("date").over(days) == F.date_sub("date", 1)

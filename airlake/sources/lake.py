@@ -1,18 +1,17 @@
 """Reading and writing the lake's layers, the SQL catalog over them, CSV
 results and the report document.
 
-Silver tables are partitioned by ``date`` and then by ``ingest_batch``, the id
-of the ingest run that wrote the rows. A run writes only its own batch
-partitions with dynamic overwrite and records its progress afterwards, so a
-run that failed after writing is simply repeated under the same batch id: its
-partial output is replaced, never duplicated. Readers select the layer's fixed
-columns and never see ``ingest_batch``.
+Tables are partitioned by ``date``. Rows of the silver tables also carry
+``ingest_batch``, the id of the ingest run that wrote them. A run appends its rows
+and records its progress afterwards; if it fails in between, it is repeated under
+the same id, and what it had written is taken out first, so nothing is doubled.
+Readers select the layer's fixed columns and never see ``ingest_batch``.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -57,18 +56,41 @@ def read_batched(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return read_or_empty(spark, path, with_batch(schema))
 
 
+def _hadoop(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it takes it."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()), folder
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one ingest batch below ``date=*/ingest_batch=<id>``, replacing only
-    that batch's partitions. The rebalance hint lets adaptive execution split a
-    date that holds a large share of the rows over several tasks."""
-    (
-        df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-        .hint("rebalance", "date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date", BATCH_COLUMN)
-        .parquet(path)
-    )
+    """Append the rows of one ingest batch, in place of what an earlier attempt at it wrote.
+
+    A folder per batch, made before its rows are written, tells that there was an attempt.
+    The rebalance hint lets adaptive execution split a date that holds a large share of the
+    rows over several tasks.
+    """
+    spark = df.sparkSession
+    files, started = _hadoop(spark, f"{path}/_started/{batch_id}")
+    if files.exists(started):
+        _withdraw_batch(spark, path, df.schema, batch_id)
+    files.mkdirs(started)
+    df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).hint("rebalance", "date").write.mode("append").partitionBy(
+        "date"
+    ).parquet(path)
+
+
+def _withdraw_batch(spark: SparkSession, path: str, schema: StructType, batch_id: int) -> None:
+    """Rewrite the dates that hold rows of a batch without these rows."""
+    rows = read_batched(spark, path, schema)
+    dates = [r["date"] for r in rows.where(F.col(BATCH_COLUMN) == batch_id).select("date").distinct().collect()]
+    if dates:
+        overwrite_partitions(rows.where(of_dates(dates) & (F.col(BATCH_COLUMN) != batch_id)), path, dates)
+
+
+def of_dates(dates: list) -> Column:
+    """Whether ``date`` is one of ``dates``; null counts as a date."""
+    known = F.col("date").isin([d for d in dates if d is not None])
+    return F.coalesce(known, F.lit(None in dates))
 
 
 def project_layer(df: DataFrame, schema: StructType) -> DataFrame:
@@ -76,23 +98,19 @@ def project_layer(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def append_partitioned(df: DataFrame, path: str) -> None:
-    """Append Parquet partitioned by ``date``."""
-    df.write.mode("append").partitionBy("date").parquet(path)
-
-
-def append_compacted(df: DataFrame, path: str) -> None:
-    """Append Parquet partitioned by ``date`` with few files per date.
+def overwrite_partitions(df: DataFrame, path: str, dates: list | None = None) -> None:
+    """Replace only the ``date`` partitions present in ``df``; others stay untouched.
 
-    Rows are first rebalanced on ``date``: adaptive execution gathers each
-    date into as few tasks as its size allows and splits a date that is too
-    large for one task, so a hot date never lands in a single writer.
+    Those of ``dates`` for which ``df`` has no rows are emptied. ``df`` may read from ``path``:
+    files are replaced when all new ones are written.
     """
-    df.hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(path)
+    spark = df.sparkSession
 
+    def stored() -> set[tuple]:
+        files = partition_files(spark, path, df.schema).where(of_dates(dates))
+        return {(r["date"], r["file"]) for r in files.collect()}
 
-def overwrite_partitions(df: DataFrame, path: str) -> None:
-    """Replace only the ``date`` partitions present in ``df``; others stay untouched."""
+    before = stored() if dates else set()
     (
         df.hint("rebalance", "date")
         .write.mode("overwrite")
@@ -100,6 +118,9 @@ def overwrite_partitions(df: DataFrame, path: str) -> None:
         .partitionBy("date")
         .parquet(path)
     )
+    for date in {date for date, _ in before & stored()} if before else ():
+        name = "__HIVE_DEFAULT_PARTITION__" if date is None else date
+        df.drop("date").limit(0).write.mode("overwrite").parquet(f"{path}/date={name}")
 
 
 def _ddl(schema: StructType) -> str:
@@ -109,19 +130,19 @@ def _ddl(schema: StructType) -> str:
 def register_lake(spark: SparkSession, lake: str, database: str = DEFAULT_DATABASE) -> list[str]:
     """Expose silver and gold as partitioned SQL tables plus the alias views.
 
-    The tables are external (dropping one never deletes data) and their
-    partitions are discovered from the folders after every write.
+    The tables are external (dropping one never deletes data). A table that is registered
+    for this lake already stays readable while the partitions of new dates are added to it.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{lake}/_catalog'")
     registered = []
     for table, schema in LAYERS.items():
-        batched = table.startswith("silver")
-        full = with_batch(schema) if batched else schema
-        parts = "`date`, `ingest_batch`" if batched else "`date`"
+        full = with_batch(schema) if table.startswith("silver") else schema
         name = f"`{database}`.`{table}`"
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(f"CREATE TABLE {name} ({_ddl(full)}) USING parquet PARTITIONED BY ({parts}) LOCATION '{lake}/{table}'")
+        if not _registered_at(spark, database, table, f"{lake}/{table}", full):
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+            spark.sql(f"CREATE TABLE {name} ({_ddl(full)}) USING parquet PARTITIONED BY (`date`) LOCATION '{lake}/{table}'")
         spark.catalog.recoverPartitions(f"{database}.{table}")
+        spark.catalog.refreshTable(f"{database}.{table}")
         registered.append(table)
     for alias, table in ALIASES.items():
         cols = ", ".join(f"`{c}`" for c in LAYERS[table].fieldNames())
@@ -129,6 +150,57 @@ def register_lake(spark: SparkSession, lake: str, database: str = DEFAULT_DATABA
     return registered
 
 
+def _registered_at(spark: SparkSession, database: str, table: str, path: str, schema: StructType) -> bool:
+    """Whether the catalog has the table at this place, with these columns."""
+    if not spark.catalog.tableExists(f"{database}.{table}"):
+        return False
+    if set(spark.table(f"`{database}`.`{table}`").columns) != set(schema.fieldNames()):
+        return False
+    facts = spark.sql(f"DESCRIBE EXTENDED `{database}`.`{table}`").where("col_name = 'Location'").first()
+    place = lambda text: spark._jvm.org.apache.hadoop.fs.Path(text).toUri().getPath()
+    return facts is not None and place(facts["data_type"]) == place(path)
+
+
+def partition_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The data files of a stored table with their date, ``size`` and ``n`` rows. Reads no column."""
+    files, folder = _hadoop(spark, path)
+    if not files.exists(folder):
+        return spark.createDataFrame([], "date date, file string, size long, n long")
+    rows = spark.read.schema(schema).parquet(path)
+    rows = rows.select("date", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size"))
+    return rows.groupBy("date", "file", "size").agg(F.count("*").alias("n"))
+
+
+def compact(spark: SparkSession, path: str, schema: StructType, target_bytes: int = 128 << 20) -> DataFrame:
+    """Merge the small files of a table's dates, without changing a row.
+
+    A date below ``target_bytes`` ends as one file. A larger one is rewritten only if several of
+    its files are below half of that, as files of about that size, so a second run finds nothing
+    to do. Returns one row per date: ``row_count``, ``files_before`` and ``files_after``.
+    """
+
+    def listing(name: str) -> DataFrame:
+        per_date = partition_files(spark, path, schema).groupBy("date")
+        return per_date.agg(
+            F.count("*").alias(name), F.sum("n").alias("row_count"), F.sum("size").alias("bytes"),
+            F.count_if(F.col("size") < target_bytes / 2).alias("small"),
+        )
+
+    before = listing("files_before").collect()  # one row per date
+    merge = {r["date"]: max(1, r["bytes"] // target_bytes) for r in before
+             if r["files_before"] > 1 and (r["bytes"] < target_bytes or r["small"] > 1)}
+    if merge:
+        rows = spark.read.schema(schema).parquet(path).where(of_dates(list(merge)))
+        parts = spark.createDataFrame(list(merge.items()), "of_date date, parts long")
+        rows = rows.join(F.broadcast(parts), F.col("date").eqNullSafe(F.col("of_date"))).drop("of_date")
+        part = F.pmod(F.xxhash64(*schema.fieldNames()), F.col("parts"))
+        rows = rows.repartition(sum(merge.values()), "date", part).select(*schema.fieldNames())
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path)
+    counts = spark.createDataFrame([(r["date"], r["files_before"]) for r in before], "of_date date, files_before long")
+    after = listing("files_after").join(F.broadcast(counts), F.col("date").eqNullSafe(F.col("of_date")))
+    return after.select("date", "row_count", "files_before", "files_after")
+
+
 def partition_counts(spark: SparkSession, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Rows per registered table and partition date, counted through SQL."""
     parts = [

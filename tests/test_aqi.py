@@ -7,11 +7,12 @@ from decimal import Decimal
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from airlake.functions import aqi
-from airlake.functions.numbers import exact_mean, parse_decimal, parse_whole
+from airlake.functions.numbers import exact_mean, exact_sum, merged_sum, parse_decimal, parse_whole, rounded_mean
 from airlake.functions.times import hour_start, nanos_to_timestamp, parse_minute_timestamp
 
 # Concentration in ug/m3 -> expected index (missing="cap"); None is a null input.
@@ -126,6 +127,17 @@ def test_exact_mean_ties_and_empty(spark):
     assert str(got[2]) == "0.0"
 
 
+def test_exact_mean_of_many_decimals_and_impossible_readings(spark):
+    rows = [(1, 0.00499996), (2, 1e30), (2, 10.0), (3, 1e-12), (3, 0.01), (4, 123456.785), (5, 9999999999.125), (5, 0.0),
+            (6, 0.0049999999999999), (7, -1e300), (7, None), (8, 0.1), (8, 0.2), (8, 65535.0)]
+    df = spark.createDataFrame(rows, "k int, x double").repartition(3)
+    parts = df.groupBy("k", F.spark_partition_id()).agg(exact_sum("x").alias("s"), F.count("x").alias("n"))
+    merged = parts.groupBy("k").agg(merged_sum("s").alias("s"), F.sum("n").alias("n")).select("k", rounded_mean("s", "n"))
+    for got in (df.groupBy("k").agg(exact_mean("x")), merged):
+        assert dict(map(tuple, got.collect())) == {
+            1: 0.0, 2: 5e29, 3: 0.01, 4: 123456.79, 5: 4999999999.56, 6: 0.0, 7: -1e300, 8: 21845.1}
+
+
 def test_as_instant_default_is_utc():
     from airlake.operators.summary import as_instant
 

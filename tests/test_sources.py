@@ -243,7 +243,7 @@ def test_read_gas_json_indented_files(spark):
     assert [r.carbon_monoxide for r in rows] == [200.0, None] and rows[0].time == "2025-03-01T10:00"
 
 
-def test_compacted_append_and_layer_projection(spark):
+def test_batches_compaction_and_layer_projection(spark):
     # Made-up rows for two dates, one of them holding most rows.
     from airlake.schemas import SILVER_GAS
 
@@ -254,8 +254,39 @@ def test_compacted_append_and_layer_projection(spark):
     projected = lake.project_layer(df, SILVER_GAS)
     assert projected.columns == SILVER_GAS.fieldNames()
     out = f"{tempfile.mkdtemp(prefix='compact-')}/gas"
-    lake.append_compacted(projected, out)
-    lake.append_compacted(projected, out)
-    back = lake.read_layer(spark, out, SILVER_GAS)
-    assert back.count() == 100
-    assert {r.date.isoformat(): r[1] for r in back.groupBy("date").count().collect()} == {"2025-03-01": 80, "2025-03-02": 20}
+    lake.write_batch(projected, out, 0)
+    lake.write_batch(projected, out, 1)
+    lake.write_batch(projected, out, 1)  # the same batch again, as after a failure
+    for _ in range(2):
+        back = lake.read_layer(spark, out, SILVER_GAS)
+        assert back.count() == 100
+        assert {r.date.isoformat(): r[1] for r in back.groupBy("date").count().collect()} == {"2025-03-01": 80, "2025-03-02": 20}
+        files = lake.compact(spark, out, lake.with_batch(SILVER_GAS)).collect()
+        assert {(r.row_count, r.files_after) for r in files} == {(80, 1), (20, 1)}
+
+
+def test_compaction_of_large_and_undated_partitions(spark):
+    # Made-up readings: a date of several targets, a small one, and rows without a date.
+    schema = "v long, date date"
+    rows = spark.range(60_000).selectExpr("xxhash64(id) v", "CASE WHEN id < 50000 THEN DATE'2025-03-01' WHEN id < 55000 THEN DATE'2025-03-02' END date")
+    path = f"{tempfile.mkdtemp(prefix='compact-')}/t"
+    rows.repartition(12).write.partitionBy("date").parquet(path)
+    stored = lambda: sorted(map(repr, spark.read.schema(schema).parquet(path).collect()))
+    full, names = stored(), lambda: set(spark.read.parquet(path).inputFiles())
+    type_of = spark.createDataFrame([], schema).schema
+    first = {r.date and r.date.day: r for r in lake.compact(spark, path, type_of, target_bytes=100_000).collect()}
+    kept = names()
+    second = {r.date and r.date.day: r for r in lake.compact(spark, path, type_of, target_bytes=100_000).collect()}
+    assert stored() == full and names() == kept
+    assert {d: (r.row_count, r.files_before) for d, r in first.items()} == {1: (50_000, 12), 2: (5_000, 12), None: (5_000, 12)}
+    assert first[2].files_after == first[None].files_after == 1 and 1 < first[1].files_after <= 5
+    assert all(r.files_before == r.files_after == first[d].files_after for d, r in second.items())
+
+
+def test_overwriting_empties_dates_without_rows(spark):
+    path = f"{tempfile.mkdtemp(prefix='empty-')}/t"
+    days = [dt.date(2025, 3, d) for d in (1, 2, 3)]
+    df = spark.createDataFrame([(i, d) for i, d in enumerate(days)] + [(9, None)], "v int, date date")
+    lake.overwrite_partitions(df, path)
+    lake.overwrite_partitions(df.where("v = 0").withColumn("v", F.lit(7)), path, [*days[:2], None])
+    assert sorted(tuple(r) for r in spark.read.schema(df.schema).parquet(path).collect()) == [(2, days[2]), (7, days[0])]
