@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlake.functions.aqi import score_indices
@@ -35,8 +35,11 @@ def only_dates(df: DataFrame, dates: Iterable[dt.date] | DataFrame | None) -> Da
     return df.where(F.col("date").isin(list(dates)))
 
 
-def hourly_means(silver_sensor: DataFrame) -> DataFrame:
-    """Exact two-place means of PM1.0, PM2.5 and PM10 per site, device and UTC hour."""
+def hourly_means(silver_sensor: DataFrame, **more: Column) -> DataFrame:
+    """Exact two-place means of PM1.0, PM2.5 and PM10 per site, device and UTC hour.
+
+    ``more`` names further aggregates to take along in the same pass.
+    """
     return (
         silver_sensor.withColumn("hour_timestamp", hour_start("reading_time"))
         .groupBy(*HOUR_KEY)
@@ -44,9 +47,10 @@ def hourly_means(silver_sensor: DataFrame) -> DataFrame:
             exact_mean(PM1).alias("avg_pm1_0"),
             exact_mean(PM25).alias("avg_pm2_5"),
             exact_mean(PM10).alias("avg_pm10_0"),
+            *[value.alias(name) for name, value in more.items()],
         )
         .withColumn("date", utc_date("hour_timestamp"))
-        .select(*HOUR_KEY, "date", *MEAN_COLUMNS)
+        .select(*HOUR_KEY, "date", *MEAN_COLUMNS, *more)
     )
 
 

@@ -117,16 +117,8 @@ O3_SQL_EXPR = _scale(
 CO_SQL_EXPR = _scale("(carbon_monoxide / 1000.0e0)", [(0, 4.4, 0, 50), (4.5, 9.4, 51, 100)], 150)
 SO2_SQL_EXPR = _scale("(sulphur_dioxide * 0.3816)", [(0, 35, 0, 50), (36, 75, 51, 100), (76, 185, 101, 150)], 200)
 
-GOLD_SQL = (
-    HOURLY_SQL
-    + ","
-    + GAS_SQL
-    + f""",
-enriched AS (
-  SELECT h.location_name, h.name, h.hour_timestamp, h.date, h.avg_pm1_0, h.avg_pm2_5, h.avg_pm10_0,
-    g.carbon_monoxide, g.nitrogen_dioxide, g.ozone, g.sulphur_dioxide
-  FROM hourly h LEFT JOIN gas_hour g ON h.hour_timestamp = g.hour_timestamp
-),
+# Scores the rows of ``enriched`` (means and gases per device and hour) as ``gold``.
+SCORING_SQL = f""",
 scored AS (
   SELECT *, {PM25_SQL_EXPR} AS pm25_index, {PM10_SQL_EXPR} AS pm10_index, {NO2_SQL_EXPR} AS no2_index,
     {SO2_SQL_EXPR} AS so2_index, {O3_SQL_EXPR} AS ozone_index, {CO_SQL_EXPR} AS co_index
@@ -147,8 +139,21 @@ gold AS (
     date
   FROM final
 )"""
+
+GOLD_SQL = (
+    HOURLY_SQL
+    + ","
+    + GAS_SQL
+    + """,
+enriched AS (
+  SELECT h.location_name, h.name, h.hour_timestamp, h.date, h.avg_pm1_0, h.avg_pm2_5, h.avg_pm10_0,
+    g.carbon_monoxide, g.nitrogen_dioxide, g.ozone, g.sulphur_dioxide
+  FROM hourly h LEFT JOIN gas_hour g ON h.hour_timestamp = g.hour_timestamp
+)"""
+    + SCORING_SQL
 )
 
+
 HOURLY_PARTICLE_MEANS_SQL = "WITH " + HOURLY_SQL + " SELECT * FROM hourly"
 GAS_READING_PER_HOUR_SQL = "WITH " + GAS_SQL + " SELECT * FROM gas_hour"
 HOURLY_GAS_ENRICH_SQL = "WITH " + GOLD_SQL + " SELECT * FROM enriched"

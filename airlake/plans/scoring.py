@@ -10,6 +10,7 @@ from airlake.functions import aqi
 from airlake.operators import summary
 from airlake.operators.gold import enrich_hourly
 from airlake.plans import layers
+from airlake.sources.lake import partition_dates
 
 
 def hourly_particle_means(spark: SparkSession, root: str) -> DataFrame:
@@ -111,8 +112,16 @@ def gold_missing_as_null(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_aqi(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
-    """'What is the air like now': the newest gold row's AQI, category and pollutant."""
-    return summary.latest_aqi(layers.gold(spark, root, lake=lake))
+    """'What is the air like now': the newest gold row's AQI, category and pollutant.
+
+    Of stored gold only the newest date that has rows is read.
+    """
+    gold = layers.gold(spark, root, lake=lake)
+    for date in partition_dates(spark, f"{lake}/gold_aqi") if lake else []:
+        newest = gold.where(F.col("date") == F.lit(date))
+        if not newest.isEmpty():
+            return summary.latest_aqi(newest)
+    return summary.latest_aqi(gold)
 
 
 def latest_gases(spark: SparkSession, root: str) -> DataFrame:

@@ -10,8 +10,10 @@ Readers select the layer's fixed columns and never see ``ingest_batch``.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+import datetime as dt
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -43,12 +45,16 @@ def read_layer(spark: SparkSession, path: str, schema: StructType, batched: bool
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Parquet at ``path`` with ``schema``; an empty DataFrame if nothing was written yet."""
+    files, folder = _hadoop(spark, path)
+    return spark.read.schema(schema).parquet(path) if files.exists(folder) else spark.createDataFrame([], schema)
+
+
+def observed(metrics: Observation) -> dict:
+    """What an observation saw; nothing if Spark found out that its plan has no rows."""
     try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" not in str(e) and "Path does not exist" not in str(e):
-            raise
-        return spark.createDataFrame([], schema)
+        return metrics.get
+    except Py4JJavaError:
+        return {}
 
 
 def read_batched(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -161,6 +167,21 @@ def _registered_at(spark: SparkSession, database: str, table: str, path: str, sc
     return facts is not None and place(facts["data_type"]) == place(path)
 
 
+def last_number(spark: SparkSession, path: str, column: str) -> int:
+    """The highest number among the ``column=<number>`` folders below ``path``, or -1."""
+    files, folder = _hadoop(spark, path)
+    names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+    return max((int(name.removeprefix(f"{column}=")) for name in names if name.startswith(f"{column}=")), default=-1)
+
+
+def partition_dates(spark: SparkSession, path: str) -> list[dt.date]:
+    """The dates a stored table has folders for, newest first. Opens no data file."""
+    files, folder = _hadoop(spark, path)
+    names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+    dated = [name.removeprefix("date=") for name in names if name.startswith("date=") and not name.endswith("__")]
+    return sorted(map(dt.date.fromisoformat, dated), reverse=True)
+
+
 def partition_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The data files of a stored table with their date, ``size`` and ``n`` rows. Reads no column."""
     files, folder = _hadoop(spark, path)
