@@ -190,7 +190,7 @@ def _events(order: int, total: int):
             part = Slice(row, order)
             shares, kinds = part.frequencies(part.counts(row, "counted"), total, np.flatnonzero(part.is_token))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([np.stack(shares).tobytes()], pa.binary()), pa.array([np.stack(kinds).tobytes()], pa.binary())],
+                [pa.array([planes(np.stack(shares).astype(np.float32).ravel())], pa.binary()), pa.array([np.stack(kinds).tobytes()], pa.binary())],
                 ["shares", "kinds"],
             )
 
@@ -211,7 +211,7 @@ def _expect(order: int, weights: np.ndarray, types: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reached, drawn, gain, n = np.zeros((order, BUCKETS)), np.zeros((order, BUCKETS)), 0.0, 0
         for row in rows_of(batches):
-            shares = np.frombuffer(row["shares"]).reshape(order, -1)
+            shares = from_planes(row["shares"], np.float32).reshape(order, -1).astype(float)
             kinds = np.frombuffer(row["kinds"], np.uint8).reshape(order, -1)
             chances = mixed(shares, kinds, weights, types)
             gain, n = gain + float(np.log(chances[-1]).sum()), n + shares.shape[1]
@@ -281,7 +281,7 @@ def language_scores(docs: DataFrame, train: Column, key: str = "doc_id", text: s
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "language")
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))  # tasks that add up the counts
     part = F.when(~F.coalesce(train, F.lit(False)), 0).when(F.pmod(F.xxhash64(key), F.lit(APART)) == 0, 2).otherwise(1)
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), part.alias("part"))
     kind = docs.schema[key].dataType.simpleString()
@@ -299,5 +299,6 @@ def language_scores(docs: DataFrame, train: Column, key: str = "doc_id", text: s
     apart = answered(slices.where("part = 2").drop("ids"), "counted")
     events = scratch.write("events", apart.mapInArrow(_events(order, counted), "shares binary, kinds binary"))
     weights = learn_weights(events, order, types)
+    scratch.drop("events")
     scored = answered(slices, "total").mapInArrow(_score(order, total, types, weights), f"id {kind}, {SCORES}")
     return scored.withColumnRenamed("id", key)
