@@ -112,3 +112,11 @@ def exact_mean(c: Column | str, places: int = 2) -> Column:
     """Aggregate: mean of the non-null values, exact, rounded half up to ``places``."""
     c = _col(c)
     return rounded_mean(exact_sum(c), F.count(c), places)
+
+
+def steady_mean(c: Column | str) -> Column:
+    """Aggregate: the mean as a double that does not depend on the order of the rows, unlike ``avg``."""
+    c = _col(c)
+    total = exact_sum(c)
+    value = (total["units"].cast("double") / F.lit(float(10**SUM_PLACES)) + F.coalesce(total["huge"], F.lit(0.0))) / F.count(c)
+    return F.when(F.count(c) > 0, value)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlake.functions.aqi import score_indices
+from airlake.functions.numbers import steady_mean
 from airlake.functions.times import hour_start
 from airlake.operators.gold import hourly_means, one_reading_per_hour
 from airlake.schemas import GAS_FIELDS, GOLD_COLUMNS
@@ -76,8 +77,8 @@ def nearest_gas_gold(silver_sensor: DataFrame, silver_gas: DataFrame) -> DataFra
     fixed = ~((F.col("location_latitude") == 0) & (F.col("location_longitude") == 0))
     rows = hourly_means(
         silver_sensor,
-        latitude=F.avg(F.when(fixed, F.col("location_latitude"))),
-        longitude=F.avg(F.when(fixed, F.col("location_longitude"))),
+        latitude=steady_mean(F.when(fixed, F.col("location_latitude"))),
+        longitude=steady_mean(F.when(fixed, F.col("location_longitude"))),
     )
     spot = ["hour_timestamp", "latitude", "longitude"]
     near = nearest_readings(rows.where("latitude IS NOT NULL").select(*spot).distinct(), silver_gas)

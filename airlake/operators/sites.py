@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlake.functions.aqi import POLLUTANT_LABELS, score_indices
-from airlake.functions.numbers import SUM_PLACES, exact_sum, merged_sum, rounded_mean, whole_mean
+from airlake.functions.numbers import exact_sum, merged_sum, rounded_mean, steady_mean, whole_mean
 from airlake.functions.times import hour_start, utc_date
 from airlake.operators.quality import canonical_site_name
 from airlake.schemas import PM10, PM25
@@ -65,11 +65,10 @@ def daily_averaged_aqi(silver_sensor: DataFrame, gas_hours: DataFrame) -> DataFr
     """
     real = lambda c: F.when((F.col(c) >= 0) & (F.col(c) < OVERFLOW), F.col(c))
     per_hour = silver_sensor.groupBy("location_name", hour_start("reading_time").alias("hour_timestamp")).agg(
-        exact_sum(real(PM25)).alias("pm25"), F.count(real(PM25)).alias("n25"), exact_sum(real(PM10)).alias("pm10"), F.count(real(PM10)).alias("n10")
+        steady_mean(real(PM25)).alias("pm25"), steady_mean(real(PM10)).alias("pm10")
     )
-    mean = lambda total, n: F.when(F.col(n) > 0, F.col(f"{total}.units").cast("double") / 10**SUM_PLACES / F.col(n))
     days = per_hour.groupBy("location_name", utc_date("hour_timestamp").alias("date")).agg(
-        half_up(F.avg(mean("pm25", "n25"))).alias("pm25_24h"), half_up(F.avg(mean("pm10", "n10"))).alias("pm10_24h")
+        half_up(F.avg("pm25")).alias("pm25_24h"), half_up(F.avg("pm10")).alias("pm10_24h")
     )
     by_hour = lambda c: F.array(*[F.max(F.when(F.hour("hour_timestamp") == h, F.col(c))) for h in range(24)])
     gas = gas_hours.groupBy("date").agg(
