@@ -147,23 +147,34 @@ class ChunkCache:
     """
 
     def __init__(self, encode, most: int = 1_000_000):
-        self.encode, self.most, self.known = encode, most, {}
+        self.encode, self.most = encode, most
+        self.clear()
+
+    def clear(self) -> None:
+        self.names = np.zeros(0, np.uint64)  # sorted hashes of the chunks held
+        self.places = np.zeros(0, np.int64)  # where the ids of each one are
+        self.flat, self.bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def ids(self, text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the chunks in a row, and where those of each chunk start."""
-        if len(self.known) > self.most:
-            self.known = {}
+        if len(self.names) > self.most:
+            self.clear()
         hashes = range_hashes(text, starts, ends, BYTE_VALUES)
         distinct, first, picks = np.unique(hashes, return_index=True, return_inverse=True)
-        names = distinct.tolist()
-        new = [i for i, name in enumerate(names) if name not in self.known]
-        raw = text.tobytes()
-        chunks = [raw[a:b] for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)]
-        for i, found in zip(new, self.encode(chunks), strict=True):
-            self.known[names[i]] = found
-        lists = [self.known[name] for name in names]
-        sizes = np.fromiter(map(len, lists), np.int64, len(lists)) // 4
-        return gather(np.frombuffer(b"".join(lists), np.uint32), np.concatenate(([0], np.cumsum(sizes))), picks)
+        at = np.searchsorted(self.names, distinct)
+        known = at < len(self.names)
+        known[known] = self.names[at[known]] == distinct[known]
+        new = np.flatnonzero(~known)
+        if len(new):
+            raw = text.tobytes()
+            chunks = [raw[a:b] for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)]
+            found = self.encode(chunks)
+            self.names = np.insert(self.names, at[new], distinct[new])
+            self.places = np.insert(self.places, at[new], len(self.places) + np.arange(len(new)))
+            sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+            self.flat = np.concatenate((self.flat, np.frombuffer(b"".join(found), np.uint32)))
+            self.bounds = np.concatenate((self.bounds, self.bounds[-1] + np.cumsum(sizes)))
+        return gather(self.flat, self.bounds, self.places[np.searchsorted(self.names, distinct)][picks])
 
 
 def binary_column(data: np.ndarray, bounds: np.ndarray) -> pa.Array:

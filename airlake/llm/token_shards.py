@@ -27,8 +27,18 @@ from airlake.llm.storage import finished_shuffles_removed
 SHARD_TOKENS = 1 << 21
 BLOCK = 512  # bits between two entries of the rank directory
 
+# Kinds of bytes: white space, letters, digits, signs, and those that bind to what stands beside them
+# (apostrophes, as in "don't", and all parts of non-ASCII characters, which may combine).
+SPACE, LETTER, DIGIT, SIGN, BOUND = range(5)
+KINDS = np.full(256, SIGN, np.uint8)
+KINDS[ta.IS_SPACE] = SPACE
+KINDS[[*range(65, 91), *range(97, 123)]] = LETTER
+KINDS[48:58] = DIGIT
+KINDS[[ord("'"), *range(128, 256)]] = BOUND
+LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
+
 SHARD = (
-    "part long, shard long, bits long, n_tokens long, n_docs long, zeros array<long>, planes binary, ranks binary, "
+    "part long, before long, bits long, n_tokens long, n_docs long, zeros array<long>, planes binary, ranks binary, "
     "ends binary"
 )
 
@@ -44,7 +54,7 @@ class WaveletMatrix:
         zeros, planes, ranks = [], [], []
         ids = ids.astype(np.uint16 if bits <= 16 else np.uint32)
         for bit in range(bits - 1, -1, -1):
-            ones = (ids >> bit & 1).astype(bool)
+            ones = (ids & ids.dtype.type(1 << bit)) != 0
             plane = np.zeros(-(-(len(ids) + 1) // BLOCK) * BLOCK // 8, np.uint8)
             packed = np.packbits(ones, bitorder="little")
             plane[: len(packed)] = packed
@@ -52,7 +62,7 @@ class WaveletMatrix:
             ranks.append(np.concatenate(([0], np.cumsum(counts)[:-1])).astype(np.uint32))
             planes.append(plane)
             zeros.append(len(ids) - int(ones.sum()))
-            ids = np.concatenate((ids[~ones], ids[ones]))
+            ids = np.concatenate((ids.take(np.flatnonzero(~ones)), ids.take(np.flatnonzero(ones))))
         return cls(len(ids), zeros, np.array(planes), np.array(ranks))
 
     def _ones(self, level: int, at: int) -> int:
@@ -100,12 +110,44 @@ class WaveletMatrix:
         for level in range(len(self.zeros) - 1, -1, -1):
             ones = np.unpackbits(self.planes[level], bitorder="little", count=self.size).astype(bool)
             back = np.empty_like(out)
-            back[~ones] = out[: self.zeros[level]]
-            back[ones] = out[self.zeros[level] :]
+            back[np.flatnonzero(~ones)] = out[: self.zeros[level]]
+            back[np.flatnonzero(ones)] = out[self.zeros[level] :]
             out = back | ones.astype(kind) << kind(len(self.zeros) - 1 - level)
         return out.astype(np.uint32)
 
 
+def pieces(text: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Lower-cased text, start and end of every piece of a word, and each text's first piece.
+
+    Words are cut where letters, digits and signs meet, and between digits. There are far
+    fewer different pieces than words. A letter before a non-ASCII byte keeps its case, as
+    it may form one character with an accent that follows.
+    """
+    kinds = KINDS[text]
+    lower = LOWER[text]
+    accented = np.flatnonzero(text[1:] > 127)
+    lower[accented] = text[accented]
+    begins = np.ones(len(text) + 1, bool)
+    before, after = kinds[:-1], kinds[1:]
+    begins[1:-1] = ((before != after) & (before != BOUND) & (after != BOUND)) | ((before == DIGIT) & (after == DIGIT))
+    begins[1:-1] |= (before == SPACE) | (after == SPACE)
+    begins[bounds] = True
+    solid = kinds != SPACE
+    starts = np.flatnonzero(begins[:-1] & solid)
+    return lower, starts, np.flatnonzero(begins[1:] & solid) + 1, np.searchsorted(starts, bounds)
+
+
+def check_pieces(tokenizer: Tokenizer) -> None:
+    """Raise an error if a tokenizer joins what ``pieces`` cuts."""
+    sample = "It's A1b22,c! (x)  D"
+    data, bounds = ta.text_bytes(pa.array([sample]))
+    lower, starts, ends, _ = pieces(data, bounds)
+    parts = [lower[a:b].tobytes().decode() for a, b in zip(starts, ends, strict=True)]
+    encode = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    if encode(sample) != [i for part in parts for i in encode(part)]:
+        raise ValueError("the tokenizer must ignore case and white space and keep letters, digits and signs apart")
+
+
 @lru_cache(2)
 def encoder(vocabulary: str) -> ta.ChunkCache:
     """The tokenizer of a worker process, kept between its tasks."""
@@ -132,18 +174,21 @@ def write_token_shards(
 ) -> None:
     """Encode every whole text, in the order of its key, into shards below ``path``.
 
-    The tokenizer must drop white space, as each distinct word is encoded once.
+    The tokenizer must ignore case and white space and keep letters, single digits and
+    signs apart, as each distinct piece of a word is encoded once; others raise an error.
     ``end_id`` follows each document. Null texts count as empty; null keys come
     first; rows with the same key are ordered by their text. A document is never
     split, so a very long one makes a shard of its own size.
     """
     with open(vocabulary_file, encoding="utf-8") as file:
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())  # one vocabulary, a few MB
-    bits = int(max(Tokenizer.from_str(vocabulary.value).get_vocab_size() - 1, end_id)).bit_length()
+    tokenizer = Tokenizer.from_str(vocabulary.value)
+    check_pieces(tokenizer)
+    bits = int(max(tokenizer.get_vocab_size() - 1, end_id)).bit_length()
     kind = docs.schema[key].dataType.simpleString()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, part, shard = encoder(vocabulary.value), TaskContext.get().partitionId(), 0
+        cache, part, before = encoder(vocabulary.value), TaskContext.get().partitionId(), 0
         held: list[tuple[np.ndarray, np.ndarray, pa.Array]] = []
 
         def pack() -> pa.RecordBatch:
@@ -151,7 +196,7 @@ def write_token_shards(
             ends = np.cumsum(np.concatenate([sizes for _, sizes, _ in held]))
             made = WaveletMatrix.build(ids, bits)
             row = {
-                "part": part, "shard": shard, "bits": bits, "n_tokens": len(ids), "n_docs": len(ends),
+                "part": part, "before": before, "bits": bits, "n_tokens": len(ids), "n_docs": len(ends),
                 "zeros": made.zeros, "planes": made.planes.tobytes(), "ranks": made.ranks.tobytes(),
                 "ends": ends.astype(np.int64).tobytes(),
             }
@@ -162,8 +207,8 @@ def write_token_shards(
 
         for batch in ta.slices(batches, "text"):
             data, bounds = ta.text_bytes(batch.column("text"))
-            starts, ends, first = ta.word_ranges(data, bounds)
-            ids, at = cache.ids(data, starts, ends)
+            lower, starts, ends, first = pieces(data, bounds)
+            ids, at = cache.ids(lower, starts, ends)
             sizes = np.diff(at[first]) + 1
             closed = np.full(sizes.sum(), end_id, np.uint32)
             body = np.ones(len(closed), bool)
@@ -172,7 +217,8 @@ def write_token_shards(
             held.append((closed, sizes, batch.column("id")))
             if sum(len(ids) for ids, _, _ in held) >= shard_tokens:
                 yield pack()
-                held, shard = [], shard + 1
+                before += sum(len(ids) for ids, _, _ in held)
+                held = []
         if held:
             yield pack()
 
@@ -190,13 +236,10 @@ def read_token_shards(spark: SparkSession, path: str, key: str = "doc_id") -> Da
     both with the end id, and ``ids_crc32`` of those bytes.
     """
     shards = spark.read.parquet(path)
-    # offsets of the parts first, so that no window holds all shards of a large table
+    # one row for each task that wrote shards, so small enough to broadcast at any size of the table
     parts = shards.groupBy("part").agg(F.sum("n_tokens").alias("part_tokens"))
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.select("part", F.coalesce(F.sum("part_tokens").over(before), F.lit(0)).alias("part_start"))
-    before = Window.partitionBy("part").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    starts = shards.select("part", "shard", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("at"))
-    starts = starts.join(parts, "part").select("part", "shard", (F.col("part_start") + F.col("at")).alias("start"))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("part", F.coalesce(F.sum("part_tokens").over(earlier), F.lit(0)).alias("part_start"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -210,13 +253,13 @@ def read_token_shards(spark: SparkSession, path: str, key: str = "doc_id") -> Da
                 bounds = np.concatenate(([0], array("ends", np.int64)))
                 sums = [zlib.crc32(ids[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [row["keys"].values, pa.array(bounds[:-1] + value("start")), pa.array(np.diff(bounds)),
+                    [row["keys"].values, pa.array(bounds[:-1] + value("part_start") + value("before")), pa.array(np.diff(bounds)),
                      ta.binary_column(ids, bounds), pa.array(sums, pa.int64())],
                     ["id", "start", "n_tokens", "ids", "ids_crc32"],
                 )
 
     kind = shards.schema["keys"].dataType.elementType.simpleString()
-    found = shards.join(starts, ["part", "shard"]).mapInArrow(
+    found = shards.join(F.broadcast(parts), "part").mapInArrow(
         run, f"id {kind}, start long, n_tokens long, ids binary, ids_crc32 long"
     )
     return found.withColumnRenamed("id", key)

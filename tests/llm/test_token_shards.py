@@ -2,6 +2,7 @@ import os
 import zlib
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from airlake.llm.token_shards import WaveletMatrix, read_token_shards, write_token_shards
@@ -23,7 +24,9 @@ def test_wavelet_matrix_answers_like_the_list():
 
 
 def test_shards_hold_what_the_library_gives(spark, tmp_path):
-    rows = [(i // 2 * 3 if i else None, text, i) for i, text in enumerate(texts())]
+    # made up: case, digits, signs and accents that pieces of words could get wrong
+    more = ["J\u030c j\u030c A\u0301b aé1É2", "It's IT'S 'tis x!'s a1B22,c!!(D) --'re", "12'3 ΑΣ σ. I\u0307 K\u212a", "w" * (1 << 20) + " 7"]
+    rows = [(i // 2 * 3 if i else None, text, i) for i, text in enumerate(texts() + more)]
     docs = spark.createDataFrame(rows[::-1], "doc_id long, text string, shard long")
     write_token_shards(docs, str(tmp_path / "shards"), VOCABULARY, end_id=2, shard_tokens=3000)
     got = sorted(read_token_shards(spark, str(tmp_path / "shards")).collect(), key=lambda row: row.start)
@@ -42,3 +45,9 @@ def test_no_documents(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string")
     write_token_shards(docs, str(tmp_path / "none"), VOCABULARY, end_id=2)
     assert read_token_shards(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_tokenizers_that_keep_case_are_refused(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
+    with pytest.raises(ValueError, match="ignore case"):
+        write_token_shards(docs, str(tmp_path / "cased"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=2)
