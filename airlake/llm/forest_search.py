@@ -107,7 +107,7 @@ def vectors_of(column: pa.Array) -> np.ndarray:
 
 def nearest_vectors(
     vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_id", vector: str = "embedding",
-    trees: int = 24, leaf_rows: int = 256, effort: float = 1.0, fit_rows: int = 20_000,
+    trees: int = 24, leaf_rows: int = 64, effort: float = 1.0, fit_rows: int = 20_000,
 ) -> DataFrame:
     """The ``k`` vectors with the largest inner product for each row where ``is_query`` holds.
 
@@ -132,7 +132,8 @@ def nearest_vectors(
     place = F.row_number().over(Window.partitionBy("same").orderBy("id"))
     least = rows.withColumn("place", place).where(F.col("place") <= k + 1)
     groups = least.groupBy("same").agg(F.first("vector").alias("vector"), F.sort_array(F.collect_list("id")).alias("ids"))
-    groups = scratch.write("groups", groups.withColumn("group", F.monotonically_increasing_id()))
+    # numbered in the order of their smallest keys, so that the smaller number settles ties
+    groups = scratch.write("groups", groups.orderBy(F.element_at("ids", 1)).withColumn("group", F.monotonically_increasing_id()))
     queries = rows.where("is_query").select("id", "same").join(groups.select("same", "group"), "same")
     queries = scratch.write("queries", queries.select(F.col("id").alias("query_id"), F.col("group").alias("query_group")))
     asked = queries.select(F.col("query_group").alias("group")).distinct().join(groups.select("group", "vector"), "group")
@@ -174,10 +175,10 @@ def nearest_vectors(
 
     def best(found: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         query, group, score = (np.concatenate(x) for x in zip(*found, strict=True))
-        order = np.lexsort((group, -score, query))
+        order = np.lexsort((-score, group, query))  # a vector is found in several trees
+        order = order[np.concatenate(([True], (np.diff(query[order]) != 0) | (np.diff(group[order]) != 0)))]
+        order = order[np.lexsort((group[order], -score[order], query[order]))]
         query, group, score = query[order], group[order], score[order]
-        new = np.concatenate(([True], (query[1:] != query[:-1]) | (group[1:] != group[:-1])))
-        query, group, score = query[new], group[new], score[new]
         heads = np.flatnonzero(np.concatenate(([True], query[1:] != query[:-1])))
         keep = np.arange(len(query)) - np.repeat(heads, np.diff(np.append(heads, len(query)))) <= k
         return query[keep], group[keep], score[keep]
@@ -210,8 +211,9 @@ def nearest_vectors(
                     asks = q_leaves[first : min(d, first + 1024), 1]
                     scores = q_data[asks] @ data[members].T
                     top = min(k + 1, len(members))
-                    picks = np.argpartition(-scores, top - 1, axis=1)[:, :top]
-                    found.append((np.repeat(q_ids[asks], top), ids[members[picks]].ravel(), np.take_along_axis(scores, picks, 1).ravel()))
+                    least = np.partition(scores, len(members) - top, axis=1)[:, len(members) - top]
+                    of, picks = np.nonzero(scores >= least[:, None])  # with all ties
+                    found.append((q_ids[asks[of]], ids[members[picks]], scores[of, picks]))
                     if sum(len(x[0]) for x in found) > 2_000_000:
                         found[:] = [best(found)]
         query, group, score = best(found)

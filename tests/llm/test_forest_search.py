@@ -39,3 +39,12 @@ def test_few_vectors(spark):
     got = nearest_vectors(vectors, F.col("vec_id") == 0).orderBy("rank").collect()
     assert [(r.vec_id, r.score) for r in got] == [(1, 1.0), (2, 0.5), (2, 0.5)]
     assert nearest_vectors(vectors.limit(0), F.lit(True)).count() == 0
+
+
+def test_ties_go_to_the_smallest_keys(spark):
+    # made up: all candidates have the same inner product with the query, in every order of rows
+    rng = np.random.default_rng(4)
+    rows = [(0, [1.0, *[0.0] * 7])] + [(i, [1.0, *rng.integers(-9, 10, 7).astype(float).tolist()]) for i in range(1, 300)]
+    vectors = spark.createDataFrame(rows[::-1], "vec_id long, embedding array<double>").repartition(5)
+    got = nearest_vectors(vectors, F.col("vec_id") == 0, effort=30.0).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in got] == [(i, 1.0) for i in range(1, 21)]
