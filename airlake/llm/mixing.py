@@ -133,9 +133,15 @@ def mix_sources(
 
 
 def take_copies(docs: DataFrame, text: str = "text", source: str = "source") -> DataFrame:
-    """The mixed documents themselves: each row of ``docs`` as often as the mix takes it."""
+    """The mixed documents themselves: each row of ``docs`` as often as the mix takes it.
+
+    Repeated rows are mixed one by one. Null texts and texts without words stay once.
+    Columns may have any names; an empty table stays empty.
+    """
     scratch = Scratch(docs.sparkSession, "mixed")
-    numbered = scratch.write("documents", docs.withColumn("_row", F.monotonically_increasing_id()))
-    copies = mix_sources(numbered, "_row", text, source).select("_row", F.col("copies").alias("_copies"))
-    joined = numbered.join(copies.where("_copies > 0"), "_row")
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+    # a row is one column, so that its own columns cannot clash with those added here
+    numbered = scratch.write("documents", docs.select(F.monotonically_increasing_id().alias("id"), F.struct("*").alias("row")))
+    parts = numbered.select("id", F.col("row")[text].alias("text"), F.col("row")[source].alias("source"))
+    copies = mix_sources(parts, "id", "text", "source").where("copies > 0").select("id", "copies")
+    taken = numbered.join(copies, "id").select("row", F.explode(F.sequence(F.lit(1), "copies")))
+    return taken.select("row.*")

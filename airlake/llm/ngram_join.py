@@ -270,9 +270,10 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "
 def keep_one_of_each_group(docs: DataFrame, n: int = 5, percent: int = 80, text: str = "text") -> DataFrame:
     """The rows of ``docs`` without all but one of each group of near duplicates.
 
-    Rows are numbered for this, so repeated keys do no harm. Rows without words stay.
+    Rows are numbered for this, so repeated keys do no harm, and columns may have any
+    names. Rows with null texts or texts without words stay; repeated rows are copies.
     """
     scratch = Scratch(docs.sparkSession, "kept")
-    numbered = scratch.write("documents", docs.withColumn("_row", F.monotonically_increasing_id()))
-    groups = near_duplicates(numbered, n, percent, "_row", text)
-    return numbered.join(groups.where("_row = component_id").select("_row"), "_row", "left_semi").select(docs.columns)
+    numbered = scratch.write("documents", docs.select(F.monotonically_increasing_id().alias("id"), F.struct("*").alias("row")))
+    groups = near_duplicates(numbered.select("id", F.col("row")[text].alias("text")), n, percent, "id", "text")
+    return numbered.join(groups.where("id = component_id").select("id"), "id", "left_semi").select("row.*")

@@ -66,8 +66,12 @@ def join_words(data: np.ndarray, bounds: np.ndarray, keep: np.ndarray) -> tuple[
 
 
 def remove_repeated_words(docs: DataFrame, text: str = "text", cover: covers.Cover = COVER) -> DataFrame:
-    """``docs`` with repeated passages taken out of its texts; other texts stay as they are."""
-    found = repeated_words(docs, text, cover).select(F.col("text_hash").alias("_text_hash"), F.col("kept").alias("_kept"))
-    joined = docs.join(found, covers.text_hash(text) == F.col("_text_hash"), "left")
-    changed = F.when(F.col("_text_hash").isNotNull(), F.col("_kept")).otherwise(F.col(text))
-    return joined.withColumn(text, changed).select(docs.columns)
+    """``docs`` with repeated passages taken out of its texts; other texts stay as they are.
+
+    Null, empty and shorter texts stay, and so do rows of which nothing is left. Repeated
+    rows lose what they share. Columns may have any names.
+    """
+    found = repeated_words(docs, text, cover).select("text_hash", "kept")
+    joined = docs.select(F.struct("*").alias("row"), covers.text_hash(text).alias("text_hash")).join(found, "text_hash", "left")
+    changed = F.when(F.col("kept").isNotNull(), F.col("kept")).otherwise(F.col("row")[text])
+    return joined.select(*(changed.alias(name) if name == text else F.col("row")[name].alias(name) for name in docs.columns))

@@ -19,8 +19,8 @@ from airlake.llm import textarrays as ta
 WINDOW = 8  # words; a phrase counts as repeated from this length on
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
-MAX_COVERED = 0.3
-MAX_LONGEST = 0.15
+MAX_COVERED = 0.2  # many short repeats
+MAX_LONGEST = 0.15  # one long repeat
 
 IS_SYMBOL = np.zeros(256, bool)
 IS_SYMBOL[list(b"#*$%&|<>")] = True
@@ -137,7 +137,10 @@ def verdicts(column: pa.Array, max_covered: float, max_longest: float) -> dict[s
 def drop_repetitive(
     docs: DataFrame, text: str = "text", max_covered: float = MAX_COVERED, max_longest: float = MAX_LONGEST
 ) -> DataFrame:
-    """The rows of ``docs`` that ``repetition_quality`` keeps, without a shuffle."""
+    """The rows of ``docs`` that ``repetition_quality`` keeps, without a shuffle.
+
+    Null, empty and short texts go; repeated rows are judged one by one.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ta.slices(batches, text):

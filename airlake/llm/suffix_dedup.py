@@ -1,11 +1,9 @@
-"""Substring deduplication of bytes by a bounded suffix array.
-
-The suffixes that start at the places of a difference cover are sorted first, by
-the fingerprint of what all passages across them share. Suffixes that are not
-told apart that way are sorted again by a longer prefix, and the remaining
-suffixes are merged in by the whole passage. Neighbours with the same prefix of
-``length`` bytes are repeats. Nothing is sorted beyond that length, and suffixes
-that are already unique take no part in later steps.
+"""Substring deduplication of bytes: strings that texts share or repeat.
+
+Any two equal strings of ``length`` bytes hold the same places of a difference cover
+at some common offset. The fingerprints around those places are brought together,
+first of what all strings across a place share, then, where these are equal, of the
+whole strings. Strings with equal fingerprints are repeats. No order of suffixes is built.
 """
 
 from __future__ import annotations

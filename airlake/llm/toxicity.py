@@ -12,6 +12,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
@@ -38,6 +39,22 @@ for sign, letter in DISGUISES.items():
     PLAIN_VALUES[ord(sign)] = ta.BYTE_VALUES[ord(letter)]
 
 
+def plain_text(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes and bounds of lower-cased texts, with spaces for typographic signs.
+
+    These are U+0080 to U+00BF without the letters among them, U+2000 to U+2BFF (quotation
+    marks, dashes, symbols) and U+3000 to U+303F.
+    """
+    text, bounds = ta.text_bytes(pc.utf8_lower(column))
+    text = np.append(text, np.zeros(2, np.uint8))
+    lead, second = text[:-2], text[1:-1]
+    two = np.flatnonzero((lead == 0xC2) & ~np.isin(second, (0xAA, 0xB5, 0xBA)))
+    three = np.flatnonzero(((lead == 0xE2) & (second < 0xB0)) | ((lead == 0xE3) & (second == 0x80)))
+    for at in (two, two + 1, three, three + 1, three + 2):
+        text[at] = 32
+    return text[:-2], bounds
+
+
 def hashes_of(words: list[str]) -> np.ndarray:
     text, bounds = ta.text_bytes(pa.array(words, pa.string()))
     return ta.range_hashes(text, bounds[:-1], bounds[1:], ta.BYTE_VALUES)
@@ -45,7 +62,7 @@ def hashes_of(words: list[str]) -> np.ndarray:
 
 def features(column: pa.Array, lexicon: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """One row of ``FEATURES`` for each text; ``lexicon`` holds sorted hashes of marked words."""
-    text, bounds = ta.text_bytes(column)
+    text, bounds = plain_text(column)
     starts, ends = ta.runs(IN_WORD[text], bounds)
     letters = np.concatenate(([0], np.cumsum(IS_LETTER[text])))
     real = letters[ends] > letters[starts]
@@ -63,6 +80,7 @@ def features(column: pa.Array, lexicon: np.ndarray, weights: np.ndarray) -> np.n
     person = np.flatnonzero(np.isin(as_is, hashes_of(SECOND_PERSON)))
     begins, stops = np.maximum(person - NEAR, first[of[person]]), np.minimum(person + NEAR + 1, first[of[person] + 1])
     near = ta.covered(begins, stops - begins, len(starts)) & marked
+    text, bounds = ta.text_bytes(column)  # as written, for capitals and signs
     rows = len(column)
     by_word = lambda values: np.bincount(of, values, minlength=rows)
     by_byte = lambda marks: np.diff(np.concatenate(([0], np.cumsum(marks)))[bounds])
@@ -95,7 +113,8 @@ def toxicity_scores(
     """Score every whole text for toxicity.
 
     ``labels`` gives 0 or 1 for some keys; only documents where ``may_learn`` holds
-    are learned from, and at most about ``fit_rows`` of them. Returns one row per
+    are learned from, and at most about ``fit_rows`` of them. The ``most_words`` words most
+    typical of toxic documents make up the lexicon. Returns one row per
     document: its key, ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on). Scores
     depend on the text alone; null texts count as empty. Without documents of both
     labels every score is the share of toxic ones, or 0. Other columns are ignored.

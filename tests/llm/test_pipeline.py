@@ -20,3 +20,22 @@ def test_stages_take_effect(spark, tmp_path):
     assert len(kept[1]) == len(kept[0]) - 2 and len({1, 100} & set(kept[1])) == 1
     assert len(kept[2]) == len(kept[1]) and docs.where("text like '%shared3%'").count() == 0
     assert corpus_pipeline.run(spark, str(tmp_path)).agg({"n_tokens": "min"}).first()[0] > 0
+
+
+def test_columns_of_any_name(spark, tmp_path):
+    names = ["id", "row", "kept", "copies", "_row", "text_hash", "col"]
+    texts = [" ".join(f"w{i}x{k}" for k in range(60)) + " " + PASSAGE for i in range(4)] + [None, ""]
+    rows = [(i, text, "en", "a", 0, *[f"{name}{i}" for name in names]) for i, text in enumerate(texts)]
+    columns = ["doc_id", "text", "lang", "source", "n_chars", *names]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{n} string" for n in names))
+    for _, stage in corpus_pipeline.STAGES[1:-1]:
+        got = stage(spark, docs, str(tmp_path))
+        assert got.columns == columns
+        found = got.collect()
+        assert found and all(row[name] == f"{name}{row.doc_id}" for row in found for name in names)
+
+
+def test_no_documents(spark, tmp_path):
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    spark.createDataFrame([], schema).write.parquet(str(tmp_path / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

@@ -41,10 +41,12 @@ def test_figures_match_plain_loops():
 
 def test_verdicts_and_odd_tables(spark):
     clean = " ".join(f"w{i}" for i in range(100))
+    many, part = " ".join(f"v{i}" for i in range(200)), lambda at: " ".join(f"v{i}" for i in range(at, at + 10))
     rows = [(1, clean, "x"), (1, clean, "x"), (None, "word " * 200, None), (3, None, "y"), (4, "too short", "y"),
-            (5, clean + " " + " ".join(f"w{i}" for i in range(25)), "quotes a quarter of itself")]
+            (5, clean + " " + " ".join(f"w{i}" for i in range(25)), "quotes a quarter of itself"),
+            (6, f"{many} a {part(0)} b {part(20)} c {part(40)}", "many short repeats"), (7, f"{many} a {part(0)}", "few")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, kept string")
     got = sorted((r.doc_id or 0, r.base_failed, r.kept) for r in repetition_quality(docs).collect())
     assert got == [(0, True, False), (1, False, True), (1, False, True), (3, True, False), (4, True, False),
-                   (5, True, False)]
+                   (5, True, False), (6, False, False), (7, False, True)]
     assert repetition_quality(docs.limit(0)).count() == 0

@@ -1,8 +1,10 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from airlake.llm.toxicity import toxicity_scores
+from airlake.llm.toxicity import features, hashes_of, toxicity_scores
 
 
 def test_held_out_accuracy_on_made_up_insults(spark):
@@ -26,3 +28,12 @@ def test_held_out_accuracy_on_made_up_insults(spark):
     assert sum(got[i].predicted == t for i, t in held) / len(held) > 0.95
     assert got[5000].predicted == got[None].predicted == 0
     assert {r.score for r in toxicity_scores(docs, marks.limit(0), F.lit(True)).collect()} == {0.0}
+
+
+def test_marked_words_beside_typographic_signs():
+    # made-up insults
+    words = sorted(zip(hashes_of(["grimblet", "éfwit"]).tolist(), [2.0, 3.0]))
+    lexicon, weights = np.array([h for h, _ in words], np.uint64), np.array([w for _, w in words])
+    texts = ["“grimblet” ok", "so—Grimblet…", "«\u00a0Éfwit\u00a0» x", "E\u0301 fwit", "grimbleté", "", None, "¿GRIMBLET?"]
+    found = np.expm1(features(pa.array(texts), lexicon, weights)[:, 0]).round().tolist()
+    assert found == [1, 1, 1, 0, 0, 0, 0, 1]
