@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from airlake.operators.gold import hourly_means
@@ -134,6 +135,26 @@ def test_stream_hours_with_late_file_and_restart(spark):
     assert _rows(read_hours(spark, table)) == _rows(batch)
 
 
+def test_stream_makes_each_date_once_a_run_and_again_after_a_failure(spark):
+    # Made-up sensor files of one day, read one by one.
+    work = tempfile.mkdtemp(prefix="stream-")
+    landing, table, ckpt = f"{work}/landing", f"{work}/hours", f"{work}/ckpt"
+    for i in range(3):
+        _land_csv(landing, f"a/{i}.csv", HEADER, [[_nanos(10, i), "1", "2", "S", "d", str(i)]], 1_000 + i)
+    calls = []
+
+    def fail(dates):
+        calls.append(dates)
+        raise RuntimeError("made up")
+
+    with pytest.raises(RuntimeError, match="made up"):
+        run_sensor_hours(spark, landing, table, ckpt, max_files_per_trigger=1, on_dates=fail)
+    run_sensor_hours(spark, landing, table, ckpt, max_files_per_trigger=1, on_dates=calls.append)
+    run_sensor_hours(spark, landing, table, ckpt, max_files_per_trigger=1, on_dates=calls.append)
+    assert calls == [[dt.date(2025, 3, 1)]] * 2
+    assert [r.avg_pm2_5 for r in read_hours(spark, table).collect()] == [1.0]
+
+
 def test_gold_stream_rescores_hour_on_late_gas(spark):
     # Made-up feeds: a sensor hour first scored without gas, then a late gas snapshot for that hour.
     work = tempfile.mkdtemp(prefix="gold-stream-")
