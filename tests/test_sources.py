@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import os
 import tempfile
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -198,6 +199,21 @@ def test_sql_requests_are_isolated_and_confined(spark):
     assert got[5].error is None and got[5].row is None
 
 
+def test_sql_requests_run_side_by_side(spark, monkeypatch):
+    # Made-up requests; each statement waits until another one is being run, too.
+    together, run = Barrier(2, timeout=60), sql_tool.run_statement
+
+    def run_statement(*args):
+        together.wait()
+        return run(*args)
+
+    monkeypatch.setattr(sql_tool, "run_statement", run_statement)
+    reqs = spark.createDataFrame([(i, "default", "t", f"SELECT {i} AS v") for i in range(2)],
+                                 "request_id long, database string, table_name string, query string")
+    answers = sql_tool.run_requests(spark, sql_tool.prepare_requests(reqs), f"{tempfile.mkdtemp(prefix='sql-')}/answers")
+    assert {r.request_id: r.row for r in answers.collect()} == {0: {"v": "0"}, 1: {"v": "1"}}
+
+
 def test_csv_result_round_trip(spark):
     # Made-up text with commas, quotes, spaces, newlines and non-ASCII.
     texts = ["plain", " lead and trail ", 'quote "inside"', "comma, here", "Ærø Søndre", "two\nlines", ""]
