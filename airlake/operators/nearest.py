@@ -56,13 +56,15 @@ def nearest_readings(spots: DataFrame, silver_gas: DataFrame) -> DataFrame:
     gas = placed.groupBy(hour_start("timestamp").alias("hour_timestamp"), "latitude", "longitude").agg(F.max(order).alias("pick"))
     gas = gas.select("hour_timestamp", F.col("latitude").alias("gas_lat"), F.col("longitude").alias("gas_lon"), "pick")
     gas = with_cells(gas, "gas_lat", "gas_lon", neighbours=True)
-    occupied = gas.select("hour_timestamp", "size", "cell").distinct()
+    # A reading stands in a hundred cells, but Spark takes these rows to be as few as the readings. The hints
+    # keep it from sending them whole to every executor by way of the driver.
+    occupied = gas.select("hour_timestamp", "size", "cell").distinct().hint("merge")
     spot = ["hour_timestamp", "latitude", "longitude"]
     levels = with_cells(spots.select(*spot), "latitude", "longitude", neighbours=False)
     reach = levels.join(occupied, ["hour_timestamp", "size", "cell"], "left_semi").groupBy(*spot).agg(F.min("size").alias("least"))
     wanted = levels.join(reach, spot).where(F.col("size") == F.least(F.col("least") + 1, F.lit(len(EDGES) - 1)))
     away = distance_km(F.col("latitude"), F.col("longitude"), F.col("gas_lat"), F.col("gas_lon"))
-    near = wanted.join(gas, ["hour_timestamp", "size", "cell"])
+    near = wanted.join(gas.hint("merge"), ["hour_timestamp", "size", "cell"])
     best = near.groupBy(*spot).agg(F.max(F.struct((-away).alias("near"), F.col("pick"))).alias("best"))
     return best.select(*spot, F.abs("best.near").alias("distance_km"), *[F.col(f"best.pick.{c}").alias(f"near_{c}") for c in PICK])
 

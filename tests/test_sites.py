@@ -62,6 +62,14 @@ def test_nearest_gas_all_over_the_earth(spark):
             assert abs(row.distance_km - min(near)[0]) < 0.001 and row.carbon_monoxide == min(near)[1]
 
 
+def test_nearest_gas_sends_no_cells_through_the_driver(spark):
+    devices = sensor(spark, [("S", "d", 0, 5.0, 5.0, 47, 19)]).selectExpr(
+        "date_trunc('hour', reading_time) AS hour_timestamp", "location_latitude AS latitude", "location_longitude AS longitude")
+    near = nearest.nearest_readings(devices, gas(spark, [(0, 47.0, 19.0, 1.0, 1.0, 1.0, 1.0)]))
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") >= 2 and near.count() == 1
+
+
 def test_episodes_across_midnight_and_gaps(spark):
     blank = {f.name: None for f in GOLD.fields}
 
