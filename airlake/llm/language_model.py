@@ -13,6 +13,7 @@ distinct n-grams only, once each, so that a frequent one costs no more than a ra
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,19 +29,27 @@ ORDER = 3  # words in the longest n-grams
 BEGIN, END = np.uint64(1), np.uint64(2)  # stand for the place before a text, and for its end
 BUCKETS = 64  # by powers of two, so that any count has one
 ENOUGH = 1e-4  # gain in log-likelihood per word below which learning ends
+TURNS = 2  # questions are asked in so many turns, as they take the most disk
 APART = 8  # one in so many training texts is kept apart to learn the weights
 
 SCORES = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
 def planes(values: np.ndarray) -> bytes:
-    """The bytes of all values, those of equal weight together: the high ones, mostly zero, compress to nothing."""
-    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    """The bytes of all values, those of equal weight together, after the number of bytes kept of each value.
+
+    High bytes that are zero in all values are left out; others are mostly zero and compress well.
+    """
+    rows = values.view(np.uint8).reshape(len(values), values.itemsize).T
+    kept = max((i + 1 for i, row in enumerate(rows) if row.any()), default=1)
+    return bytes([kept]) + rows[:kept].tobytes()
 
 
 def from_planes(data: bytes, kind: type) -> np.ndarray:
-    rows = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
-    return np.ascontiguousarray(rows.T).view(kind).ravel()
+    rows = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    values = np.zeros((rows.shape[1], np.dtype(kind).itemsize), np.uint8)
+    values[:, : len(rows)] = rows.T
+    return values.view(kind).ravel()
 
 
 def _slices(order: int):
@@ -96,8 +105,8 @@ class Slice:
         self.keys = np.concatenate(keys)
         self.order = np.argsort(self.keys)
 
-    def questions(self, buckets: int, counted: bool) -> tuple[list[bytes], list[bytes]]:
-        """For each bucket of keys, the gaps between them and how often each occurs here.
+    def questions(self, buckets: int, some: range, counted: bool) -> tuple[list[bytes], list[bytes]]:
+        """For ``some`` of the buckets of keys, the gaps between them and how often each occurs here.
 
         The place before a text counts as context, too.
         """
@@ -105,9 +114,10 @@ class Slice:
         here[:-1] |= self.is_token[1:]
         counts = [np.bincount(g[here], minlength=b - a) for g, a, b in zip(self.grams, self.firsts, self.firsts[1:])]
         keys, counts = self.keys[self.order], np.concatenate(counts).astype(np.uint32)[self.order] * np.uint32(counted)
-        edges = np.searchsorted(keys, np.array([(i << 64) // buckets for i in range(1, buckets)], np.uint64))
-        gaps = [planes(np.diff(part, prepend=np.uint64(0))) for part in np.split(keys, edges)]
-        return gaps, [planes(part) for part in np.split(counts, edges)]
+        edges = np.searchsorted(keys, np.array([(i << 64) // buckets for i in range(buckets)], np.uint64))
+        edges = np.append(edges, len(keys))
+        gaps = [planes(np.diff(keys[edges[i] : edges[i + 1]], prepend=np.uint64(0))) for i in some]
+        return gaps, [planes(counts[edges[i] : edges[i + 1]]) for i in some]
 
     def counts(self, row: dict, name: str) -> np.ndarray:
         """The answers to the questions, for each key."""
@@ -135,15 +145,15 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield {name: cell.values if name == "ids" else cell.as_py() for name, cell in cells}
 
 
-def _ask(order: int, buckets: int):
-    """The questions of every slice, one row for each bucket of keys."""
+def _ask(order: int, buckets: int, some: range):
+    """The questions of every slice, one row for each of ``some`` buckets of keys."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
-            asked = Slice(row, order).questions(buckets, row["part"] > 0)
-            same = [pa.array(np.full(buckets, row["slice"])), pa.array(np.full(buckets, row["part"], np.int32))]
+            asked = Slice(row, order).questions(buckets, some, row["part"] > 0)
+            same = [pa.array(np.full(len(some), row["slice"])), pa.array(np.full(len(some), row["part"], np.int32))]
             yield pa.RecordBatch.from_arrays(
-                [*same, pa.array(np.arange(buckets, dtype=np.int32)), *(pa.array(a, pa.binary()) for a in asked)],
+                [*same, pa.array(some, pa.int32()), *(pa.array(a, pa.binary()) for a in asked)],
                 ["slice", "part", "bucket", "gaps", "counts"],
             )
 
@@ -287,9 +297,15 @@ def language_scores(docs: DataFrame, train: Column, key: str = "doc_id", text: s
     kind = docs.schema[key].dataType.simpleString()
     slices = f"slice long, part int, ids array<{kind}>, names binary, tokens binary, sizes binary"
     slices = scratch.write("slices", rows.mapInArrow(_slices(order), slices))
-    asked = slices.drop("ids").mapInArrow(_ask(order, buckets), "slice long, part int, bucket int, gaps binary, counts binary")
-    answers = "slice long, bucket int, total binary, counted binary, types long, n_total long, n_counted long"
-    answers = scratch.write("answers", asked.repartitionById(buckets, "bucket").mapInArrow(_answer, answers))
+
+    def answers_to(turn: int) -> DataFrame:
+        some = range(turn * buckets // TURNS, (turn + 1) * buckets // TURNS)
+        asked = slices.drop("ids").mapInArrow(_ask(order, buckets, some), "slice long, part int, bucket int, gaps binary, counts binary")
+        dealt = asked.repartitionById(len(some), F.col("bucket") - some.start)
+        answers = "slice long, bucket int, total binary, counted binary, types long, n_total long, n_counted long"
+        return scratch.write(f"answers{turn}", dealt.mapInArrow(_answer, answers))
+
+    answers = reduce(DataFrame.union, map(answers_to, range(TURNS)))
     types, total, counted = (n or 0 for n in answers.agg(F.sum("types"), F.sum("n_total"), F.sum("n_counted")).first())
 
     def answered(slices: DataFrame, name: str) -> DataFrame:

@@ -3,6 +3,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from airlake.llm import language_model as lm
@@ -93,3 +94,17 @@ def test_without_documents_or_training(spark):
     got = {r.doc_id: (r.n_tokens, r.n_known, r.train_tokens, r.base_score, r.score) for r in lm.language_scores(docs, F.lit(False)).collect()}
     assert got == {1: (3, 0, 0, 0.0, 0.0), 2: (1, 0, 0, 0.0, 0.0)}
     assert lm.language_scores(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_counts_take_few_bytes_and_questions_come_in_turns():
+    for kind in (np.int64, np.uint32):
+        for values in ([], [0, 0], [1, 255, 0], [70_000, 3]):
+            data = lm.planes(np.array(values, kind))
+            assert lm.from_planes(data, kind).tolist() == values and len(data) <= 1 + 3 * len(values)
+    names, tokens = np.array([1, 2, 77 << 40, 99 << 50], np.uint64), np.array([0, 0, 2, 3, 2, 1], np.uint32)
+    row = {"names": names.tobytes(), "tokens": lm.planes(tokens), "sizes": lm.planes(np.array([6]))}
+    part = lm.Slice(row, 3)
+    whole = part.questions(8, range(8), True)
+    turns = [part.questions(8, some, True) for some in (range(3), range(3, 8))]
+    assert tuple(a + b for a, b in zip(*turns)) == whole
+    assert sum(len(lm.from_planes(gaps, np.uint64)) for gaps in whole[0]) == len(part.keys)
