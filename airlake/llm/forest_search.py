@@ -200,7 +200,10 @@ def nearest_vectors(
         sides.clear()
         order, q_order = np.argsort(leaves[:, 0], kind="stable"), np.argsort(q_leaves[:, 0], kind="stable")
         leaves, q_leaves = leaves[order], q_leaves[q_order]
+        q_ids, q_names = np.unique(q_ids, return_inverse=True)
+        bars = np.full(len(q_ids), -np.inf)  # the score that a vector needs to be among the best of each query
         found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        fresh = 0
 
         for leaf in np.unique(q_leaves[:, 0]):
             a, b = np.searchsorted(leaves[:, 0], [leaf, leaf + 1])
@@ -209,14 +212,17 @@ def nearest_vectors(
                 members = leaves[begin : min(b, begin + 4096), 1]
                 for first in range(c, d, 1024):
                     asks = q_leaves[first : min(d, first + 1024), 1]
+                    names = q_names[asks]
                     scores = q_data[asks] @ data[members].T
-                    top = min(k + 1, len(members))
-                    least = np.partition(scores, len(members) - top, axis=1)[:, len(members) - top]
-                    of, picks = np.nonzero(scores >= least[:, None])  # with all ties
-                    found.append((q_ids[asks[of]], ids[members[picks]], scores[of, picks]))
-                    if sum(len(x[0]) for x in found) > 2_000_000:
-                        found[:] = [best(found)]
+                    of, picks = np.nonzero(scores >= bars[names][:, None])  # with all ties
+                    found.append((names[of], ids[members[picks]], scores[of, picks]))
+                    fresh += len(of)
+                    if fresh > max(200_000, (k + 1) * len(q_ids)):
+                        found, fresh = [best(found)], 0
+                        full = np.flatnonzero(np.bincount(found[0][0], minlength=len(q_ids)) > k)
+                        bars[full] = found[0][2][np.searchsorted(found[0][0], full, "right") - 1]
         query, group, score = best(found)
+        query = q_ids[query]
         heads = np.flatnonzero(np.concatenate(([True], query[1:] != query[:-1])))
         hits = [ta.binary_column(values, np.append(heads, len(query))) for values in (group, score)]
         yield pa.RecordBatch.from_arrays([pa.array(query[heads]), *hits], ["query_group", "groups", "scores"])
