@@ -11,6 +11,7 @@ Readers select the layer's fixed columns and never see ``ingest_batch``.
 from __future__ import annotations
 
 import datetime as dt
+from itertools import accumulate
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -72,17 +73,18 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Append the rows of one ingest batch, in place of what an earlier attempt at it wrote.
 
     A folder per batch, made before its rows are written, tells that there was an attempt.
-    The rebalance hint lets adaptive execution split a date that holds a large share of the
-    rows over several tasks.
+    Most rows of a batch may be of one date, so each date is dealt to as many tasks as the
+    cluster runs at once, by runs of rows, as neighbours compress well together; the rebalance
+    hint lets adaptive execution merge tasks with few rows.
     """
     spark = df.sparkSession
     files, started = _hadoop(spark, f"{path}/_started/{batch_id}")
     if files.exists(started):
         _withdraw_batch(spark, path, df.schema, batch_id)
     files.mkdirs(started)
-    df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).hint("rebalance", "date").write.mode("append").partitionBy(
-        "date"
-    ).parquet(path)
+    share = F.shiftright(F.monotonically_increasing_id(), 12) % spark.sparkContext.defaultParallelism
+    rows = df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).withColumn("_share", share)
+    rows.hint("rebalance", "date", "_share").drop("_share").write.mode("append").partitionBy("date").parquet(path)
 
 
 def _withdraw_batch(spark: SparkSession, path: str, schema: StructType, batch_id: int) -> None:
@@ -212,10 +214,12 @@ def compact(spark: SparkSession, path: str, schema: StructType, target_bytes: in
              if r["files_before"] > 1 and (r["bytes"] < target_bytes or r["small"] > 1)}
     if merge:
         rows = spark.read.schema(schema).parquet(path).where(of_dates(list(merge)))
-        parts = spark.createDataFrame(list(merge.items()), "of_date date, parts long")
-        rows = rows.join(F.broadcast(parts), F.col("date").eqNullSafe(F.col("of_date"))).drop("of_date")
-        part = F.pmod(F.xxhash64(*schema.fieldNames()), F.col("parts"))
-        rows = rows.repartition(sum(merge.values()), "date", part).select(*schema.fieldNames())
+        firsts = accumulate(merge.values(), initial=0)  # each file gets a task of its own
+        parts = [(date, n, first) for (date, n), first in zip(merge.items(), firsts)]
+        parts = spark.createDataFrame(parts, "of_date date, parts long, first long")
+        rows = rows.join(F.broadcast(parts), F.col("date").eqNullSafe(F.col("of_date")))
+        part = F.col("first") + F.pmod(F.xxhash64(*schema.fieldNames()), F.col("parts"))
+        rows = rows.repartitionById(sum(merge.values()), part.cast("int")).select(*schema.fieldNames())
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path)
     counts = spark.createDataFrame([(r["date"], r["files_before"]) for r in before], "of_date date, files_before long")
     after = listing("files_after").join(F.broadcast(counts), F.col("date").eqNullSafe(F.col("of_date")))

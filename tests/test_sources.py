@@ -299,6 +299,14 @@ def test_compaction_of_large_and_undated_partitions(spark):
     assert all(r.files_before == r.files_after == first[d].files_after for d, r in second.items())
 
 
+def test_a_batch_of_one_date_is_written_by_several_tasks(spark):
+    path = f"{tempfile.mkdtemp(prefix='batch-')}/t"
+    rows = spark.range(0, 600_000, 1, 2).selectExpr("xxhash64(id) v", "DATE'2025-03-01' date")
+    lake.write_batch(rows, path, 0)
+    assert len(spark.read.parquet(path).inputFiles()) > 1
+    assert spark.read.parquet(path).select("v").distinct().count() == 600_000
+
+
 def test_overwriting_empties_dates_without_rows(spark):
     path = f"{tempfile.mkdtemp(prefix='empty-')}/t"
     days = [dt.date(2025, 3, d) for d in (1, 2, 3)]
